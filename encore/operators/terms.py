@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.kernels import frequent_items
 from encore.operators.similarity import term_counts, tokens
 
 
@@ -67,32 +65,6 @@ def approx_distinct_users(posts: DataFrame, rsd: float = 0.05) -> DataFrame:
     return posts.agg(F.approx_count_distinct("user_name", rsd).alias("distinct_users"))
 
 
-def _frequent_items(counters: int):
-    """Per-partition Misra-Gries summary with at most ``counters`` entries.
-
-    Each partition emits (term, count) rows whose counts under-estimate the
-    partition's true counts by at most N_p / (counters + 1), plus one row with
-    a null term carrying N_p. Memory per task is bounded by the counter
-    budget whatever the partition size.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            terms = batch["term"]
-            total += len(terms)
-            summary = summary.add(terms.value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"term": summary.index.astype(object), "n": summary.values.astype("int64")})
-        tail = pd.DataFrame({"term": [None], "n": [total]})
-        yield pd.concat([out, tail], ignore_index=True)
-
-    return summarize
-
-
 def approx_top_terms(posts: DataFrame, k: int = 100, epsilon: float = 0.001) -> DataFrame:
     """(term, n_est): the k most used white-space tokens, each count within epsilon * N.
 
@@ -107,7 +79,7 @@ def approx_top_terms(posts: DataFrame, k: int = 100, epsilon: float = 0.001) ->
         raise ValueError("epsilon must lie in (0, 1)")
     counters = int(-(-1 // epsilon))
     words = tokens(posts, "whitespace").select("term")
-    summaries = words.mapInPandas(_frequent_items(counters), "term string, n bigint")
+    summaries = words.mapInPandas(frequent_items(counters), "term string, n bigint")
     return (
         summaries.where(F.col("term").isNotNull())
         .groupBy("term")
