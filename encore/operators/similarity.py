@@ -87,13 +87,17 @@ def user_pair_similarity(posts: DataFrame, user_x: str, user_y: str) -> DataFram
 def similarity_scores(posts: DataFrame, user: str, split: str = "space") -> DataFrame:
     """(user_name, score) for every other user sharing at least one token.
 
-    The target's counts are read through a pushed-down filter; the join with
-    everybody's counts is on ``term``. Adaptive execution broadcasts the
-    target side when its measured size is under the broadcast threshold and
+    The target's counts are read through a pushed-down filter. Everybody
+    else's tokens are first semi-joined with the target's vocabulary, so only
+    shared words reach the (user, term) aggregation and its shuffle; adaptive
+    execution broadcasts the vocabulary when its measured size allows and
     otherwise shuffles both sides, splitting skewed (very common) terms.
     """
     target = _user_counts(posts, user, split, "n_target")
-    others = term_counts(posts.where(F.col("user_name") != F.lit(user)), split)
+    words = tokens(posts.where(F.col("user_name") != F.lit(user)), split).join(
+        target.select("term"), "term", "left_semi"
+    )
+    others = words.groupBy("user_name", "term").agg(F.count(F.lit(1)).alias("n"))
     return (
         others.join(target, "term", "inner")
         .groupBy("user_name")

@@ -35,24 +35,25 @@ def catalog_result_files(
     result_3.tsv artists per country, result_5.tsv sales per genre,
     result_6.tsv top k albums, result_7.tsv top k albums with country and
     result_9.tsv artist means in ``country``. Each folder holds the report's
-    lines in its order (one part file, as every report is small: bounded by
-    the number of countries, genres, k or one country's artists). Returns
+    lines in its order: reports bounded by the number of countries, genres or
+    k are written as one part file; the per-artist report is written by the
+    range-partitioned sort itself, its part files in order. Returns
     (file_name, n_lines) counted from the written files.
     """
     out = out_dir or job_path(spark, "catalog_result_files")
     albums = read_table(spark, root, "albums")
     artists = read_table(spark, root, "artists")
     reports = {
-        "result_3.tsv": cat.artists_per_country(artists),
-        "result_5.tsv": cat.sales_per_genre(albums),
-        "result_6.tsv": cat.top_albums(albums, k),
-        "result_7.tsv": cat.top_albums_with_country(albums, artists, k),
-        "result_9.tsv": cat.artist_mean_score_in_country(albums, artists, country),
+        "result_3.tsv": (cat.artists_per_country(artists), True),
+        "result_5.tsv": (cat.sales_per_genre(albums), True),
+        "result_6.tsv": (cat.top_albums(albums, k), True),
+        "result_7.tsv": (cat.top_albums_with_country(albums, artists, k), True),
+        "result_9.tsv": (cat.artist_mean_score_in_country(albums, artists, country), False),
     }
     counted = []
-    for name, df in reports.items():
+    for name, (df, bounded) in reports.items():
         path = f"{out}/{name}"
-        text_io.write_rows_tsv(df, path, single_file=True)
+        text_io.write_rows_tsv(df, path, single_file=bounded)
         counted.append(
             text_io.read_back_lines(spark, path).agg(F.count(F.lit(1)).alias("n_lines"))
             .select(F.lit(name).alias("file_name"), "n_lines")

@@ -25,11 +25,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scan_delimited(spark: SparkSession, path: str, delimiter: str, fields) -> DataFrame:
+    """Split each line at every delimiter and type the leading fields.
+
+    Text fields keep their exact text ('' included). An empty numeric field
+    is null; a malformed number fails the query at its cast (ANSI mode), as a
+    plain delimited file offers no way to tell bad data from a bad reader.
+    Use the line parsers in :mod:`encore.sources.lines` to quarantine instead.
+    """
     parts = F.split(F.col("value"), delimiter, -1)
     cols = []
     for i, (name, dtype) in enumerate(fields):
         raw = F.get(parts, i)
-        cols.append((raw if dtype.simpleString() == "string" else raw.cast(dtype)).alias(name))
+        if dtype.simpleString() != "string":
+            raw = F.when(raw != F.lit(""), raw.cast(dtype))
+        cols.append(raw.alias(name))
     return spark.read.text(path).select(*cols)
 
 
