@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
+# Bumped whenever the layout of written state changes, so that a new version
+# never resumes from state written by an older one.
+STATE_LAYOUT_VERSION = 1
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +32,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_path(spark: SparkSession, *parts: str) -> str:
-    """Folder for one job's output below the shared root."""
-    return "/".join([shared_root(spark), "encore", *parts])
+def job_path(spark: SparkSession, name: str, *inputs: object) -> str:
+    """Folder for one job's output below the shared root.
+
+    The folder is keyed by the job name and a digest of its inputs (source
+    folder and parameters): re-running a job on the same inputs reuses its
+    folder (a streaming job resumes from its checkpoint), while a run on other
+    inputs never touches that state.
+    """
+    key = repr((STATE_LAYOUT_VERSION, inputs)).encode("utf-8")
+    digest = hashlib.sha1(key).hexdigest()[:16]
+    return "/".join([shared_root(spark), "encore", name, digest])

@@ -15,14 +15,14 @@ def export_artists_per_country_tsv(
     spark: SparkSession, root: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write artists per country as 'country<TAB>n_artists' lines; return the lines read back."""
-    out = out_dir or job_path(spark, "export_artists_per_country_tsv")
+    out = out_dir or job_path(spark, "export_artists_per_country_tsv", root)
     text_io.write_rows_tsv(cat.artists_per_country(read_table(spark, root, "artists")), out)
     return text_io.read_back_lines(spark, out)
 
 
 def export_genres_text(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the distinct genres one per line (null as an empty line); return them read back."""
-    out = out_dir or job_path(spark, "export_genres_text")
+    out = out_dir or job_path(spark, "export_genres_text", root)
     text_io.write_values_text(cat.distinct_genres(read_table(spark, root, "albums")), "genre", out)
     return text_io.read_back_lines(spark, out)
 
@@ -40,7 +40,7 @@ def catalog_result_files(
     range-partitioned sort itself, its part files in order. Returns
     (file_name, n_lines) counted from the written files.
     """
-    out = out_dir or job_path(spark, "catalog_result_files")
+    out = out_dir or job_path(spark, "catalog_result_files", root, country, k)
     albums = read_table(spark, root, "albums")
     artists = read_table(spark, root, "artists")
     reports = {

@@ -83,7 +83,7 @@ def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the de-duplicated post table and return it read back."""
-    out = out_dir or job_path(spark, "posts_dedup")
+    out = out_dir or job_path(spark, "posts_dedup", root)
     dedup_posts(_posts(spark, root)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -92,7 +92,7 @@ def similar_users_all(
     spark: SparkSession, root: str, k: int = 10, out_dir: str | None = None
 ) -> DataFrame:
     """Write every user's exact top k similar users and return the table read back."""
-    out = out_dir or job_path(spark, "similar_users_all")
+    out = out_dir or job_path(spark, "similar_users_all", root, k)
     all_pairs.similar_users_all(_posts(spark, root), k).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -102,7 +102,7 @@ def approx_similar_users_all(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write every user's estimated top k similar users and return the table read back."""
-    out = out_dir or job_path(spark, "approx_similar_users_all")
+    out = out_dir or job_path(spark, "approx_similar_users_all", root, k, sample_rate)
     all_pairs.approx_similar_users_all(_posts(spark, root), k, sample_rate).write.mode(
         "overwrite"
     ).parquet(out)

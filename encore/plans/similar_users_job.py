@@ -73,7 +73,7 @@ def similar_users_job(
     from encore.config import job_path
     from encore.sources.tables import table_path
 
-    out = out_dir or job_path(spark, "similar_users_job")
+    out = out_dir or job_path(spark, "similar_users_job", root, user, k)
     return run(spark, table_path(root, "post_lines"), f"{out}/recommendations", user, k, "lines")
 
 

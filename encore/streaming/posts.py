@@ -144,14 +144,14 @@ def hourly_counts_stream(posts: DataFrame, lateness: str = LATENESS) -> DataFram
 
 def post_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The post table built by streaming ``posts``: each post id once."""
-    state = out_dir or job_path(spark, "post_stream_ingest")
+    state = out_dir or job_path(spark, "post_stream_ingest", root)
     common.run(start_post_ingest(common.table_stream(spark, root, "posts"), state))
     return spark.read.parquet(f"{state}/posts")
 
 
 def stream_user_term_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per-user single-space word counts kept current while posts stream in."""
-    state = out_dir or job_path(spark, "stream_user_term_counts")
+    state = out_dir or job_path(spark, "stream_user_term_counts", root)
     common.run(_start_keyed_counts(term_count_stream(common.table_stream(spark, root, "posts")), state))
     return current_counts(spark, state)
 
@@ -160,7 +160,7 @@ def stream_similar_users(
     spark: SparkSession, root: str, user: str, k: int = 10, out_dir: str | None = None
 ) -> DataFrame:
     """``user``'s top k recommendations kept current while posts stream in."""
-    state = out_dir or job_path(spark, "stream_similar_users")
+    state = out_dir or job_path(spark, "stream_similar_users", root, user, k)
     common.run(start_similar_users(common.table_stream(spark, root, "posts"), user, k, state))
     folder = f"{state}/recommendations"
     return (
@@ -174,7 +174,7 @@ def stream_posts_per_user_hour(
     spark: SparkSession, root: str, out_dir: str | None = None
 ) -> DataFrame:
     """Hourly post counts per user by posting time, late posts included."""
-    state = out_dir or job_path(spark, "stream_posts_per_user_hour")
+    state = out_dir or job_path(spark, "stream_posts_per_user_hour", root)
     common.run(_start_keyed_counts(hourly_counts_stream(common.table_stream(spark, root, "posts")), state))
     batches = common.read_batches(spark, f"{state}/changes")
     return common.latest_per_key(batches, ["user_name", "window_start"], ["n_posts"])
