@@ -28,14 +28,24 @@ def _check_k(k: int) -> int:
     return k
 
 
-def distinct_albums(albums: DataFrame) -> DataFrame:
-    """One row per album id; copies of a row collapse (they are equal)."""
-    return albums.dropDuplicates(["id"])
+CRITICS = ("rolling_stone_critic", "mtv_critic", "music_maniac_critic")
+
+
+def distinct_albums(albums: DataFrame, *columns: str) -> DataFrame:
+    """One row per album id with ``id`` and the given columns.
+
+    Rows with equal ids are exact copies, so a plain ``distinct`` over the
+    needed columns collapses them: a hash aggregate whose shuffle carries only
+    those columns (``dropDuplicates`` would keep the first of every column
+    through a sort-based aggregate).
+    """
+    wanted = ["id"] + [c for c in columns if c != "id"]
+    return albums.select(*wanted).distinct()
 
 
 def album_scores(albums: DataFrame) -> DataFrame:
     """(album_id, avg_score) for every distinct album."""
-    return distinct_albums(albums).select(
+    return distinct_albums(albums, *CRITICS).select(
         F.col("id").alias("album_id"), mean_score().alias("avg_score")
     )
 
@@ -61,7 +71,7 @@ def artists_per_country(artists: DataFrame) -> DataFrame:
 def album_id_sum_per_artist(albums: DataFrame) -> DataFrame:
     """(artist_id, album_id_sum): the sum of distinct album ids per artist."""
     return (
-        distinct_albums(albums)
+        distinct_albums(albums, "artist_id")
         .groupBy("artist_id")
         .agg(F.sum("id").alias("album_id_sum"))
         .orderBy(F.desc_nulls_last("album_id_sum"), F.asc_nulls_last("artist_id"))
@@ -71,7 +81,7 @@ def album_id_sum_per_artist(albums: DataFrame) -> DataFrame:
 def albums_per_artist(albums: DataFrame) -> DataFrame:
     """(artist_id, n_albums) over distinct album ids, largest first."""
     return (
-        distinct_albums(albums)
+        distinct_albums(albums, "artist_id")
         .groupBy("artist_id")
         .agg(F.count(F.lit(1)).alias("n_albums"))
         .orderBy(F.desc("n_albums"), F.asc_nulls_last("artist_id"))
@@ -81,7 +91,7 @@ def albums_per_artist(albums: DataFrame) -> DataFrame:
 def sales_per_genre(albums: DataFrame) -> DataFrame:
     """(genre, total_sales) over distinct albums; bigint sums, nulls skipped."""
     return (
-        distinct_albums(albums)
+        distinct_albums(albums, "genre", "num_of_sales")
         .groupBy("genre")
         .agg(F.sum("num_of_sales").alias("total_sales"))
         .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_last("genre"))
@@ -111,7 +121,7 @@ def top_albums_with_country(albums: DataFrame, artists: DataFrame, k: int = 10)
     broadcast; the artist table is only scanned.
     """
     top = (
-        distinct_albums(albums)
+        distinct_albums(albums, "artist_id", *CRITICS)
         .select(F.col("id").alias("album_id"), "artist_id", mean_score().alias("avg_score"))
         .where(F.col("avg_score").isNotNull())
         .orderBy(F.desc("avg_score"), F.asc("album_id"))
@@ -142,7 +152,7 @@ def artists_with_score(albums: DataFrame, artists: DataFrame, score: float = 5.0
 def _artist_mtv_means(albums: DataFrame, artists: DataFrame) -> DataFrame:
     """(artist_id, art_name, country, avg_mtv_critic) for artists with an album."""
     per_artist = (
-        distinct_albums(albums)
+        distinct_albums(albums, "artist_id", "mtv_critic")
         .where(F.col("artist_id").isNotNull())
         .groupBy("artist_id")
         .agg(F.avg("mtv_critic").alias("avg_mtv_critic"))
@@ -182,7 +192,7 @@ def country_mean_score(albums: DataFrame, artists: DataFrame) -> DataFrame:
     """(country, n_artists with albums, mean mtv_critic over their distinct albums)."""
     countries = artists.select(F.col("id").alias("artist_id"), "country")
     per_artist = (
-        distinct_albums(albums)
+        distinct_albums(albums, "artist_id", "mtv_critic")
         .where(F.col("artist_id").isNotNull())
         .groupBy("artist_id")
         .agg(F.sum("mtv_critic").alias("s"), F.count("mtv_critic").alias("c"))
@@ -201,7 +211,9 @@ def albums_with_artist(albums: DataFrame, artists: DataFrame) -> DataFrame:
     """Every distinct album with its mean score and its artist's name and country."""
     names = artists.select(F.col("id").alias("artist_id"), "art_name", "country")
     return (
-        distinct_albums(albums)
+        distinct_albums(
+            albums, "artist_id", "album_title", "genre", "year_of_pub", "num_of_sales", *CRITICS
+        )
         .select(
             F.col("id").alias("album_id"),
             "artist_id",
@@ -231,7 +243,7 @@ def orphan_albums(albums: DataFrame, artists: DataFrame) -> DataFrame:
     )
     return (
         null_artist.unionByName(unknown)
-        .dropDuplicates(["album_id"])
+        .distinct()
         .select("album_id", "artist_id", "problem")
     )
 
@@ -239,7 +251,7 @@ def orphan_albums(albums: DataFrame, artists: DataFrame) -> DataFrame:
 def artist_catalog_summary(albums: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per artist: album count, sales, mean score and active years."""
     per_artist = (
-        distinct_albums(albums)
+        distinct_albums(albums, "artist_id", "num_of_sales", "year_of_pub", *CRITICS)
         .where(F.col("artist_id").isNotNull())
         .groupBy("artist_id")
         .agg(
@@ -267,7 +279,7 @@ def artist_catalog_summary(albums: DataFrame, artists: DataFrame) -> DataFrame:
 
 def genre_summary(albums: DataFrame) -> DataFrame:
     """One row per genre: albums, distinct artists, total sales, mean score."""
-    return distinct_albums(albums).groupBy("genre").agg(
+    return distinct_albums(albums, "genre", "artist_id", "num_of_sales", *CRITICS).groupBy("genre").agg(
         F.count(F.lit(1)).alias("n_albums"),
         F.countDistinct("artist_id").alias("n_artists"),
         F.sum("num_of_sales").alias("total_sales"),
@@ -276,7 +288,7 @@ def genre_summary(albums: DataFrame) -> DataFrame:
 
 
 def sales_per_genre_per_year(albums: DataFrame) -> DataFrame:
-    return distinct_albums(albums).groupBy("genre", "year_of_pub").agg(
+    return distinct_albums(albums, "genre", "year_of_pub", "num_of_sales").groupBy("genre", "year_of_pub").agg(
         F.count(F.lit(1)).alias("n_albums"),
         F.sum("num_of_sales").alias("total_sales"),
     )
@@ -290,7 +302,7 @@ def top_albums_per_genre(albums: DataFrame, k: int = 3) -> DataFrame:
     """
     _check_k(k)
     scored = (
-        distinct_albums(albums)
+        distinct_albums(albums, "genre", *CRITICS)
         .select("genre", F.col("id").alias("album_id"), mean_score().alias("avg_score"))
         .where(F.col("avg_score").isNotNull())
     )
@@ -306,7 +318,7 @@ def top_artists_by_sales(albums: DataFrame, artists: DataFrame, k: int = 10) ->
     """The k artist ids with the highest total sales over their distinct albums."""
     _check_k(k)
     totals = (
-        distinct_albums(albums)
+        distinct_albums(albums, "artist_id", "num_of_sales")
         .where(F.col("artist_id").isNotNull() & F.col("num_of_sales").isNotNull())
         .groupBy("artist_id")
         .agg(F.sum("num_of_sales").alias("total_sales"))

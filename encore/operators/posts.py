@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_posts(posts: DataFrame) -> DataFrame:
-    """One row per post_id. Redelivered rows are exact copies, so any is kept.
+def dedup_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """One row per post_id, with ``post_id`` and the given columns (all five by default).
 
-    Spark plans this as a hash aggregate on post_id (partial per partition,
-    then one shuffle); post ids are uniformly spread, so no task is hot.
+    Redelivered rows are exact copies, so ``distinct`` over the needed
+    columns removes them with a hash aggregate whose shuffle carries only
+    those columns; post ids are uniformly spread, so no task is hot.
     """
-    return posts.dropDuplicates(["post_id"])
+    from encore.schemas import POST_COLUMNS
+
+    wanted = ["post_id"] + [c for c in (columns or POST_COLUMNS) if c != "post_id"]
+    return posts.select(*wanted).distinct()
 
 
 def posts_per_user(posts: DataFrame) -> DataFrame:

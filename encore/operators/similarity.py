@@ -29,7 +29,9 @@ def _check_k(k: int) -> int:
 def tokens(posts: DataFrame, split: str = "whitespace") -> DataFrame:
     """(user_name, term) per token occurrence, over de-duplicated posts."""
     tok = tokenizer(split)
-    return dedup_posts(posts).select("user_name", F.explode(tok("text")).alias("term"))
+    return dedup_posts(posts, "user_name", "text").select(
+        "user_name", F.explode(tok("text")).alias("term")
+    )
 
 
 def term_counts(posts: DataFrame, split: str = "space") -> DataFrame:
@@ -57,13 +59,13 @@ def user_tokens(posts: DataFrame, user: str) -> DataFrame:
     are de-duplicated and split.
     """
     mine = _require_user(posts, user)
-    return dedup_posts(mine).select(F.explode(whitespace_tokens("text")).alias("term"))
+    return dedup_posts(mine, "text").select(F.explode(whitespace_tokens("text")).alias("term"))
 
 
 def user_term_frequency(posts: DataFrame, user: str, term: str) -> DataFrame:
     """(n): how often ``user`` wrote exactly ``term``; 0 when never."""
     mine = posts.where(F.col("user_name") == F.lit(user))
-    words = dedup_posts(mine).select(F.explode(whitespace_tokens("text")).alias("term"))
+    words = dedup_posts(mine, "text").select(F.explode(whitespace_tokens("text")).alias("term"))
     return words.agg(F.count_if(F.col("term") == F.lit(term)).alias("n"))
 
 
@@ -87,22 +89,19 @@ def user_pair_similarity(posts: DataFrame, user_x: str, user_y: str) -> DataFram
 def similarity_scores(posts: DataFrame, user: str, split: str = "space") -> DataFrame:
     """(user_name, score) for every other user sharing at least one token.
 
-    The target's counts are read through a pushed-down filter. Everybody
-    else's tokens are first semi-joined with the target's vocabulary, so only
-    shared words reach the (user, term) aggregation and its shuffle; adaptive
-    execution broadcasts the vocabulary when its measured size allows and
-    otherwise shuffles both sides, splitting skewed (very common) terms.
+    The target's counts are read through a pushed-down filter and computed
+    once. Everybody else's tokens are joined with them before aggregating,
+    so only shared words reach the (user, term) aggregation and its shuffle;
+    adaptive execution broadcasts the target's counts when their measured
+    size allows and otherwise shuffles both sides, splitting skewed (very
+    common) terms.
     """
     target = _user_counts(posts, user, split, "n_target")
-    words = tokens(posts.where(F.col("user_name") != F.lit(user)), split).join(
-        target.select("term"), "term", "left_semi"
-    )
-    others = words.groupBy("user_name", "term").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        others.join(target, "term", "inner")
-        .groupBy("user_name")
-        .agg(F.sum(F.least("n", "n_target")).alias("score"))
+    shared = tokens(posts.where(F.col("user_name") != F.lit(user)), split).join(target, "term")
+    others = shared.groupBy("user_name", "term").agg(
+        F.count(F.lit(1)).alias("n"), F.max("n_target").alias("n_target")
     )
+    return others.groupBy("user_name").agg(F.sum(F.least("n", "n_target")).alias("score"))
 
 
 def similar_users(posts: DataFrame, user: str, k: int = 10, split: str = "space") -> DataFrame:
@@ -136,7 +135,7 @@ def user_token_totals(posts: DataFrame) -> DataFrame:
 
     Counts tokens per post with ``size`` (no explode), then sums per user.
     """
-    per_post = dedup_posts(posts).select(
+    per_post = dedup_posts(posts, "user_name", "text").select(
         "user_name",
         F.when(F.col("text").isNull(), F.lit(0))
         .otherwise(F.size(whitespace_tokens("text")))
@@ -148,7 +147,7 @@ def user_token_totals(posts: DataFrame) -> DataFrame:
 
 def user_vocabulary_size(posts: DataFrame) -> DataFrame:
     """(user_name, n_terms): distinct white-space tokens per user, 0 if none."""
-    words = dedup_posts(posts).select(
+    words = dedup_posts(posts, "user_name", "text").select(
         "user_name", F.explode_outer(whitespace_tokens("text")).alias("term")
     )
     return words.groupBy("user_name").agg(F.countDistinct("term").alias("n_terms"))
