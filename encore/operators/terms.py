@@ -79,7 +79,7 @@ def approx_top_terms(posts: DataFrame, k: int = 100, epsilon: float = 0.001) ->
         raise ValueError("epsilon must lie in (0, 1)")
     counters = int(-(-1 // epsilon))
     words = tokens(posts, "whitespace").select("term")
-    summaries = words.mapInPandas(frequent_items(counters), "term string, n bigint")
+    summaries = words.mapInArrow(frequent_items(counters), "term string, n bigint")
     return (
         summaries.where(F.col("term").isNotNull())
         .groupBy("term")
