@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.scores import mean_score
+from encore.operators.joins import dimension_join
 
 
 def _check_k(k: int) -> int:
@@ -138,8 +139,11 @@ def top_albums_with_country(albums: DataFrame, artists: DataFrame, k: int = 10)
 
 def artists_with_score(albums: DataFrame, artists: DataFrame, score: float = 5.0) -> DataFrame:
     """Distinct stage names of artists with an album whose mtv_critic equals ``score``."""
-    matching = albums.where(F.col("mtv_critic") == F.lit(float(score))).select(
-        F.col("artist_id").alias("id")
+    # Distinct ids first: a partial aggregate that also removes a hot artist's repeats.
+    matching = (
+        albums.where(F.col("mtv_critic") == F.lit(float(score)))
+        .select(F.col("artist_id").alias("id"))
+        .distinct()
     )
     return (
         artists.join(matching, "id", "left_semi")
@@ -208,7 +212,11 @@ def country_mean_score(albums: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def albums_with_artist(albums: DataFrame, artists: DataFrame) -> DataFrame:
-    """Every distinct album with its mean score and its artist's name and country."""
+    """Every distinct album with its mean score and its artist's name and country.
+
+    The join on artist_id splits off heavy artists (one artist may own a large
+    share of all albums) and joins them by broadcast; see :mod:`encore.operators.joins`.
+    """
     names = artists.select(F.col("id").alias("artist_id"), "art_name", "country")
     return (
         distinct_albums(
@@ -223,7 +231,7 @@ def albums_with_artist(albums: DataFrame, artists: DataFrame) -> DataFrame:
             "num_of_sales",
             mean_score().alias("avg_score"),
         )
-        .join(names, "artist_id", "left")
+        .transform(lambda df: dimension_join(df, names, "artist_id", "left"))
         .select(
             "album_id", "artist_id", "album_title", "genre", "year_of_pub",
             "num_of_sales", "avg_score", "art_name", "country",
@@ -236,11 +244,9 @@ def orphan_albums(albums: DataFrame, artists: DataFrame) -> DataFrame:
     ids = artists.select(F.col("id").alias("artist_id"))
     slim = albums.select(F.col("id").alias("album_id"), "artist_id")
     null_artist = slim.where(F.col("artist_id").isNull()).withColumn("problem", F.lit("null_artist"))
-    unknown = (
-        slim.where(F.col("artist_id").isNotNull())
-        .join(ids, "artist_id", "left_anti")
-        .withColumn("problem", F.lit("unknown_artist"))
-    )
+    unknown = dimension_join(
+        slim.where(F.col("artist_id").isNotNull()), ids, "artist_id", "left_anti"
+    ).withColumn("problem", F.lit("unknown_artist"))
     return (
         null_artist.unionByName(unknown)
         .distinct()
