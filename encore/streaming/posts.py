@@ -55,12 +55,14 @@ def start_post_ingest(posts: DataFrame, state_dir: str, dedup_delay: str = DEDUP
     return [out]
 
 
-def _start_keyed_counts(agg: DataFrame, state_dir: str, on_batch=None, **trigger):
-    changes_dir = f"{state_dir}/changes"
-    common.seed_folder(agg.sparkSession, changes_dir, agg.schema)
+def _start_keyed_counts(agg: DataFrame, state_dir: str, keys: list[str], on_batch=None, **trigger):
+    """Run a streaming aggregation in update mode into the keyed log ``<state_dir>/counts``."""
+    log = f"{state_dir}/counts"
+    common.start_log(agg.sparkSession, log, agg.schema)
+    values = [c for c in agg.columns if c not in keys]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, changes_dir, batch_id)
+        common.append_log(batch, log, batch_id, keys, values)
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -84,11 +86,18 @@ def term_count_stream(posts: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataF
     )
 
 
-def current_counts(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
-    batches = common.read_batches(spark, f"{state_dir}/changes")
-    if before is not None:
-        batches = batches.where(F.col(common.BATCH) <= before)
-    return common.latest_per_key(batches, ["user_name", "term"], ["n"])
+TERM_KEYS = ["user_name", "term"]
+HOUR_KEYS = ["user_name", "window_start"]
+
+
+def current_counts(spark: SparkSession, state_dir: str, through: int | None = None) -> DataFrame:
+    """(user_name, term, n) over the batches written so far (or through batch ``through``)."""
+    before = None if through is None else through + 1
+    return common.log_rows(spark, f"{state_dir}/counts", TERM_KEYS, ["n"], before)
+
+
+def current_hours(spark: SparkSession, state_dir: str) -> DataFrame:
+    return common.log_rows(spark, f"{state_dir}/counts", HOUR_KEYS, ["n_posts"])
 
 
 def recommendations(counts: DataFrame, user: str, k: int) -> DataFrame:
@@ -117,7 +126,7 @@ def start_similar_users(posts: DataFrame, user: str, k: int, state_dir: str, **t
             recommendations(current_counts(spark, state_dir, batch_id), user, k), recs_dir, batch_id
         )
 
-    return _start_keyed_counts(term_count_stream(posts), state_dir, on_batch, **trigger)
+    return _start_keyed_counts(term_count_stream(posts), state_dir, TERM_KEYS, on_batch, **trigger)
 
 
 def hourly_counts_stream(posts: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -152,7 +161,8 @@ def post_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
 def stream_user_term_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per-user single-space word counts kept current while posts stream in."""
     state = out_dir or job_path(spark, "stream_user_term_counts", root)
-    common.run(_start_keyed_counts(term_count_stream(common.table_stream(spark, root, "posts")), state))
+    stream = common.table_stream(spark, root, "posts")
+    common.run(_start_keyed_counts(term_count_stream(stream), state, TERM_KEYS))
     return current_counts(spark, state)
 
 
@@ -175,9 +185,9 @@ def stream_posts_per_user_hour(
 ) -> DataFrame:
     """Hourly post counts per user by posting time, late posts included."""
     state = out_dir or job_path(spark, "stream_posts_per_user_hour", root)
-    common.run(_start_keyed_counts(hourly_counts_stream(common.table_stream(spark, root, "posts")), state))
-    batches = common.read_batches(spark, f"{state}/changes")
-    return common.latest_per_key(batches, ["user_name", "window_start"], ["n_posts"])
+    stream = common.table_stream(spark, root, "posts")
+    common.run(_start_keyed_counts(hourly_counts_stream(stream), state, HOUR_KEYS))
+    return current_hours(spark, state)
 
 
 # Reference SQL (DuckDB) for the hourly counts.

@@ -40,6 +40,12 @@ def _run_in_two_stops(spark, src, chunks, start_fn):
     common.run(start_fn())
 
 
+@pytest.fixture(autouse=True)
+def compact_often(monkeypatch):
+    """Compact the change logs every other batch so that snapshots are exercised."""
+    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
+
+
 @pytest.mark.parametrize("kind", ["albums", "artists"])
 def test_catalog_upsert_stream_restarts(spark, data_dir, scratch_dir, kind):
     root = f"{data_dir}/sf0.01"
@@ -92,12 +98,13 @@ def test_post_streams_restart_and_skip_copies(spark, data_dir, scratch_dir):
     def start():
         return (
             sp.start_post_ingest(stream(), ingest_state)
-            + sp._start_keyed_counts(sp.term_count_stream(stream()), counts_state)
+            + sp._start_keyed_counts(sp.term_count_stream(stream()), counts_state, sp.TERM_KEYS)
             + sp.start_similar_users(stream(), "loopcast_daily", 10, recs_state)
-            + sp._start_keyed_counts(sp.hourly_counts_stream(stream()), hour_state)
+            + sp._start_keyed_counts(sp.hourly_counts_stream(stream()), hour_state, sp.HOUR_KEYS)
         )
 
     _run_in_two_stops(spark, src, chunks, start)
+    assert common._latest_snapshot(spark, f"{counts_state}/counts", None) >= 1
     ingested = spark.read.parquet(f"{ingest_state}/posts")
     assert ingested.count() == base.select("post_id").distinct().count()
     assert _sorted(ingested) == _sorted(base.dropDuplicates(["post_id"]))
@@ -107,9 +114,7 @@ def test_post_streams_restart_and_skip_copies(spark, data_dir, scratch_dir):
         f"batch = {common.last_batch_id(spark, folder)}"
     ).select("user_name", "score")
     assert _sorted(recs) == _sorted(sim.similar_users(base, "loopcast_daily", 10))
-    hours = common.latest_per_key(
-        common.read_batches(spark, f"{hour_state}/changes"), ["user_name", "window_start"], ["n_posts"]
-    )
+    hours = sp.current_hours(spark, hour_state)
     from pyspark.sql import functions as F
 
     want = base.groupBy("user_name", F.date_trunc("hour", "posted_at").alias("window_start")).agg(

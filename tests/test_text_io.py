@@ -60,3 +60,35 @@ def test_similar_users_job_from_text_files(spark, scratch_dir):
     assert [tuple(r) for r in again.collect()] == [("bob", 3), ("cat", 3)]
     quarantined = spark.read.parquet(out + "_quarantine").collect()
     assert [r.line for r in quarantined] == ["broken line"]
+
+
+def test_catalog_result_files_hold_each_report_in_order(spark, data_dir, scratch_dir):
+    from encore.plans import catalog, exports
+
+    root = f"{data_dir}/sf0.01"
+    out = f"{scratch_dir}/reports"
+    listed = {r.file_name: r.n_lines for r in exports.catalog_result_files(spark, root, out).collect()}
+    expected = {
+        "result_3.tsv": catalog.artists_per_country(spark, root),
+        "result_5.tsv": catalog.sales_per_genre(spark, root),
+        "result_6.tsv": catalog.top_albums(spark, root),
+        "result_7.tsv": catalog.top_albums_with_country(spark, root),
+        "result_9.tsv": catalog.artist_mean_score_in_country(spark, root),
+    }
+    for name, df in expected.items():
+        want = [r.line for r in text_io.tsv_lines(df).collect()]
+        got = [r.line for r in text_io.read_back_lines(spark, f"{out}/{name}").collect()]
+        assert got == want, name
+        assert listed[name] == len(want)
+
+
+def test_exports_read_back(spark, data_dir, scratch_dir):
+    from encore.plans import catalog, exports
+
+    root = f"{data_dir}/odd"
+    lines = exports.export_artists_per_country_tsv(spark, root, f"{scratch_dir}/apc").collect()
+    want = text_io.tsv_lines(catalog.artists_per_country(spark, root)).collect()
+    assert sorted(r.line for r in lines) == sorted(r.line for r in want)
+    genres = exports.export_genres_text(spark, root, f"{scratch_dir}/g").collect()
+    want = [("" if r.genre is None else r.genre) for r in catalog.distinct_genres(spark, root).collect()]
+    assert sorted(r.line for r in genres) == sorted(want)
