@@ -21,12 +21,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.scores import mean_score
 from encore.operators.joins import dimension_join
-
-
-def _check_k(k: int) -> int:
-    if not isinstance(k, int) or isinstance(k, bool) or k < 0:
-        raise ValueError(f"k must be a non-negative integer, got {k!r}")
-    return k
+from encore.operators.params import check_k
 
 
 CRITICS = ("rolling_stone_critic", "mtv_critic", "music_maniac_critic")
@@ -105,7 +100,7 @@ def album_mean_score(albums: DataFrame) -> DataFrame:
 
 def top_albums(albums: DataFrame, k: int = 10) -> DataFrame:
     """The k distinct albums with the best non-null mean score, ties by id."""
-    _check_k(k)
+    check_k(k)
     return (
         album_scores(albums)
         .where(F.col("avg_score").isNotNull())
@@ -126,7 +121,7 @@ def top_albums_with_country(albums: DataFrame, artists: DataFrame, k: int = 10)
         .select(F.col("id").alias("album_id"), "artist_id", mean_score().alias("avg_score"))
         .where(F.col("avg_score").isNotNull())
         .orderBy(F.desc("avg_score"), F.asc("album_id"))
-        .limit(_check_k(k))
+        .limit(check_k(k))
     )
     countries = artists.select(F.col("id").alias("artist_id"), "country")
     return (
@@ -306,7 +301,7 @@ def top_albums_per_genre(albums: DataFrame, k: int = 3) -> DataFrame:
     ``row_number() <= k`` lets Spark insert a partial window-group limit
     before the shuffle, so each genre sends at most k rows per partition.
     """
-    _check_k(k)
+    check_k(k)
     scored = (
         distinct_albums(albums, "genre", *CRITICS)
         .select("genre", F.col("id").alias("album_id"), mean_score().alias("avg_score"))
@@ -322,7 +317,7 @@ def top_albums_per_genre(albums: DataFrame, k: int = 3) -> DataFrame:
 
 def top_artists_by_sales(albums: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     """The k artist ids with the highest total sales over their distinct albums."""
-    _check_k(k)
+    check_k(k)
     totals = (
         distinct_albums(albums, "artist_id", "num_of_sales")
         .where(F.col("artist_id").isNotNull() & F.col("num_of_sales").isNotNull())

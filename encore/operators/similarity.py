@@ -17,15 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.text import tokenizer, whitespace_tokens
+from encore.operators.params import check_k
 from encore.operators.posts import dedup_posts
 
 
-def _check_k(k: int) -> int:
-    if not isinstance(k, int) or isinstance(k, bool) or k < 0:
-        raise ValueError(f"k must be a non-negative integer, got {k!r}")
-    return k
-
-
 def tokens(posts: DataFrame, split: str = "whitespace") -> DataFrame:
     """(user_name, term) per token occurrence, over de-duplicated posts."""
     tok = tokenizer(split)
@@ -109,7 +104,7 @@ def similar_users(posts: DataFrame, user: str, k: int = 10, split: str = "space"
     return (
         similarity_scores(posts, user, split)
         .orderBy(F.desc("score"), F.asc("user_name"))
-        .limit(_check_k(k))
+        .limit(check_k(k))
     )
 
 
@@ -118,7 +113,7 @@ def similar_users_with_zeros(posts: DataFrame, user: str, k: int = 10) -> DataFr
 
     Raises ValueError when ``user`` has no posts.
     """
-    _check_k(k)
+    check_k(k)
     _require_user(posts, user)
     candidates = posts.where(F.col("user_name") != F.lit(user)).select("user_name").distinct()
     scores = similarity_scores(posts, user, "whitespace")

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.kernels import frequent_items
 from encore.operators.similarity import term_counts, tokens
-
-
-def _check_k(k: int) -> int:
-    if not isinstance(k, int) or isinstance(k, bool) or k < 0:
-        raise ValueError(f"k must be a non-negative integer, got {k!r}")
-    return k
+from encore.operators.params import check_k
 
 
 def term_user_counts(posts: DataFrame) -> DataFrame:
@@ -35,7 +30,7 @@ def term_user_counts(posts: DataFrame) -> DataFrame:
 
 def top_terms(posts: DataFrame, k: int = 100) -> DataFrame:
     """The k most used white-space tokens, with the number of users of each."""
-    _check_k(k)
+    check_k(k)
     return (
         term_counts(posts, "whitespace")
         .groupBy("term")
@@ -74,7 +69,7 @@ def approx_top_terms(posts: DataFrame, k: int = 100, epsilon: float = 0.001) ->
     whose exact count exceeds the k-th largest by more than 2 * epsilon * N is
     guaranteed a place in the result.
     """
-    _check_k(k)
+    check_k(k)
     if not 0 < epsilon < 1:
         raise ValueError("epsilon must lie in (0, 1)")
     counters = int(-(-1 // epsilon))

@@ -19,10 +19,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.similarity import _check_k
+from encore.operators.params import check_k
 from encore.sources import lines as L
 from encore.sources import text_io
-from encore.sources.tables import read_table
 
 
 def _scores(posts: DataFrame, user: str, k: int) -> DataFrame:
@@ -40,7 +39,7 @@ def _scores(posts: DataFrame, user: str, k: int) -> DataFrame:
         .groupBy("user_name")
         .agg(F.sum(F.least("n", "n_target")).alias("score"))
         .orderBy(F.desc("score"), F.asc("user_name"))
-        .limit(_check_k(k))
+        .limit(check_k(k))
     )
 
 

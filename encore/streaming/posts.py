@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.config import job_path
 from encore.functions.text import space_tokens
-from encore.operators.similarity import _check_k
+from encore.operators.params import check_k
 from encore.streaming import common
 from encore.streaming.catalog import _trigger
 
@@ -116,7 +116,7 @@ def recommendations(counts: DataFrame, user: str, k: int) -> DataFrame:
 
 def start_similar_users(posts: DataFrame, user: str, k: int, state_dir: str, **trigger):
     """Keep the word counts current and rewrite ``user``'s top k after every batch."""
-    _check_k(k)
+    check_k(k)
     spark = posts.sparkSession
     recs_dir = f"{state_dir}/recommendations"
     common.seed_folder(spark, recs_dir, "user_name string, score bigint")
