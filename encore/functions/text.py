@@ -1,8 +1,8 @@
 """Tokenizers for post text.
 
-Two splitters exist because the recommender has two historical variants:
-one splits at every single space (so doubled spaces yield empty tokens that
-count as words), the other splits at runs of Unicode white space.
+Two splitters exist because the recommender comes in two variants: one
+splits at every single space (so doubled spaces yield empty tokens that count
+as words), the other splits at runs of Unicode white space.
 """
 
 from __future__ import annotations

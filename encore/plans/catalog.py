@@ -32,7 +32,11 @@ def artists_per_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def album_id_sum_per_artist(spark: SparkSession, root: str) -> DataFrame:
-    """Sum of the distinct album ids of each artist id (the historical task-4 code)."""
+    """Sum of the distinct album ids of each artist id, largest first.
+
+    Kept for continuity with an older per-artist report that summed ids where
+    a count was meant; :func:`albums_per_artist` is the count.
+    """
     return cat.album_id_sum_per_artist(_albums(spark, root))
 
 
