@@ -100,31 +100,72 @@ def current_hours(spark: SparkSession, state_dir: str) -> DataFrame:
     return common.log_rows(spark, f"{state_dir}/counts", HOUR_KEYS, ["n_posts"])
 
 
-def recommendations(counts: DataFrame, user: str, k: int) -> DataFrame:
-    target = counts.where(F.col("user_name") == F.lit(user)).select(
-        "term", F.col("n").alias("n_target")
+def _score_deltas(spark: SparkSession, state_dir: str, user: str, batch_id: int) -> DataFrame:
+    """(user_name, d): change of each affected user's score caused by one batch.
+
+    Affected pairs (y, w) are those the batch touched and, when the target's
+    count of w changed, every (y, w) for that w. For each, the contribution
+    min(n_target(w), n_y(w)) is taken after and before the batch. Lookups into
+    the counts log are semi-joined with the affected keys, so Spark filters the
+    log while scanning it instead of aggregating all of it.
+    """
+    log = f"{state_dir}/counts"
+    touched = common.batch_changes(spark, log, batch_id).select(*TERM_KEYS)
+    after = common.log_rows(spark, log, TERM_KEYS, ["n"], before=batch_id + 1)
+    before = common.log_rows(spark, log, TERM_KEYS, ["n"], before=batch_id)
+    is_target = F.col("user_name") == F.lit(user)
+    target_terms = touched.where(is_target).select("term")
+    keys = (
+        touched.where(~is_target)
+        .unionByName(after.where(~is_target).join(target_terms, "term", "left_semi").select(*TERM_KEYS))
+        .distinct()
     )
-    return (
-        counts.where(F.col("user_name") != F.lit(user))
-        .join(target, "term")
-        .groupBy("user_name")
-        .agg(F.sum(F.least("n", "n_target")).alias("score"))
-        .orderBy(F.desc("score"), F.asc("user_name"))
-        .limit(k)
+
+    def lookup(counts: DataFrame, name: str) -> DataFrame:
+        return counts.join(keys, TERM_KEYS, "left_semi").select(*TERM_KEYS, F.col("n").alias(name))
+
+    target_after = after.where(is_target).select("term", F.col("n").alias("t1"))
+    target_before = before.where(is_target).select("term", F.col("n").alias("t0"))
+    rows = (
+        keys.join(lookup(after, "y1"), TERM_KEYS, "left")
+        .join(lookup(before, "y0"), TERM_KEYS, "left")
+        .join(target_after, "term", "left")
+        .join(target_before, "term", "left")
+    )
+    zero = F.lit(0).cast("bigint")
+
+    def c(name):
+        return F.coalesce(F.col(name), zero)
+
+    return rows.groupBy("user_name").agg(
+        F.sum(F.least(c("t1"), c("y1")) - F.least(c("t0"), c("y0"))).alias("d")
     )
 
 
 def start_similar_users(posts: DataFrame, user: str, k: int, state_dir: str, **trigger):
-    """Keep the word counts current and rewrite ``user``'s top k after every batch."""
+    """Keep the word counts, every user's score against ``user`` and the top k current.
+
+    Scores live in their own keyed log and change by per-batch deltas
+    (:func:`_score_deltas`); after each batch the top k of the current scores
+    is written under ``recommendations/batch=<id>``.
+    """
     check_k(k)
     spark = posts.sparkSession
     recs_dir = f"{state_dir}/recommendations"
+    scores_log = f"{state_dir}/scores"
     common.seed_folder(spark, recs_dir, "user_name string, score bigint")
+    common.start_log(spark, scores_log, "user_name string, score bigint")
 
     def on_batch(_: DataFrame, batch_id: int) -> None:
-        common.write_batch(
-            recommendations(current_counts(spark, state_dir, batch_id), user, k), recs_dir, batch_id
+        deltas = _score_deltas(spark, state_dir, user, batch_id)
+        old = common.log_rows(spark, scores_log, ["user_name"], ["score"], before=batch_id)
+        new = deltas.join(old, "user_name", "left").select(
+            "user_name", (F.coalesce("score", F.lit(0).cast("bigint")) + F.col("d")).alias("score")
         )
+        common.append_log(new, scores_log, batch_id, ["user_name"], ["score"])
+        current = common.log_rows(spark, scores_log, ["user_name"], ["score"], before=batch_id + 1)
+        top = current.where(F.col("score") > 0).orderBy(F.desc("score"), F.asc("user_name")).limit(k)
+        common.write_batch(top, recs_dir, batch_id)
 
     return _start_keyed_counts(term_count_stream(posts), state_dir, TERM_KEYS, on_batch, **trigger)
 
