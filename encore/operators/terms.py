@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.kernels import frequent_items
-from encore.operators.similarity import term_counts, tokens
+from encore.functions.text import whitespace_tokens
 from encore.operators.params import check_k
+from encore.operators.similarity import term_counts, tokens
 
 
 def term_user_counts(posts: DataFrame) -> DataFrame:
     """(term, n_users, n, pair_count) over single-space tokens.
 
     ``pair_count`` is the number of unordered user pairs sharing the term: the
-    number of rows a naive self-join on ``term`` would emit for it, which is
-    what the blocked all-pairs join in :mod:`encore.operators.all_pairs` bounds.
+    number of pairs a naive self-join on ``term`` would emit for it, the work
+    that the block-pair grouping in :mod:`encore.operators.all_pairs` spreads.
     """
     per_term = term_counts(posts, "space").groupBy("term").agg(
         F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n")
@@ -46,16 +47,10 @@ def approx_distinct_terms(posts: DataFrame, rsd: float = 0.05) -> DataFrame:
     Repeated posts add no new term, so no de-duplication (and no shuffle of
     text) is needed: the sketch is merged map-side.
     """
-    words = posts.select(F.explode(F.array_remove(_ws_split(), "")).alias("term"))
+    words = posts.select(F.explode(whitespace_tokens("text")).alias("term"))
     return words.agg(F.approx_count_distinct("term", rsd).alias("distinct_terms"))
 
 
-def _ws_split():
-    from encore.functions.text import WHITESPACE_RUN
-
-    return F.split(F.col("text"), WHITESPACE_RUN, -1)
-
-
 def approx_distinct_users(posts: DataFrame, rsd: float = 0.05) -> DataFrame:
     return posts.agg(F.approx_count_distinct("user_name", rsd).alias("distinct_users"))
 

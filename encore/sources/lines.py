@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.numbers import parse_double, parse_integer
-from encore.schemas import ALBUM_FIELDS, ARTIST_FIELDS
+from encore.schemas import ALBUM_COLUMNS, ALBUM_FIELDS, ARTIST_COLUMNS, ARTIST_FIELDS
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
@@ -76,8 +76,6 @@ def invalid_rows(parsed: DataFrame, carried: list[str]) -> DataFrame:
 
 def album_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return ``(albums, quarantine)`` for delivered album lines."""
-    from encore.schemas import ALBUM_COLUMNS
-
     parsed = parse_album_lines(lines)
     good = valid_rows(parsed, ALBUM_COLUMNS + ["file_name", "line_no", "delivered_at"])
     bad = invalid_rows(parsed, ["file_name", "line_no", "line", "delivered_at"])
@@ -86,8 +84,6 @@ def album_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def artist_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return ``(artists, quarantine)`` for delivered artist lines."""
-    from encore.schemas import ARTIST_COLUMNS
-
     parsed = parse_artist_lines(lines)
     good = valid_rows(parsed, ARTIST_COLUMNS + ["file_name", "line_no", "delivered_at"])
     bad = invalid_rows(parsed, ["file_name", "line_no", "line", "delivered_at"])
