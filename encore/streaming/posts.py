@@ -62,8 +62,8 @@ def _start_keyed_counts(agg: DataFrame, state_dir: str, keys: list[str], on_batc
     values = [c for c in agg.columns if c not in keys]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        common.append_log(batch, log, batch_id, keys, values)
-        if on_batch is not None:
+        changed = common.append_log(batch, log, batch_id, keys, values)
+        if changed and on_batch is not None:
             on_batch(batch, batch_id)
 
     q = (
@@ -103,42 +103,59 @@ def current_hours(spark: SparkSession, state_dir: str) -> DataFrame:
 def _score_deltas(spark: SparkSession, state_dir: str, user: str, batch_id: int) -> DataFrame:
     """(user_name, d): change of each affected user's score caused by one batch.
 
-    Affected pairs (y, w) are those the batch touched and, when the target's
-    count of w changed, every (y, w) for that w. For each, the contribution
-    min(n_target(w), n_y(w)) is taken after and before the batch. Lookups into
-    the counts log are semi-joined with the affected keys, so Spark filters the
-    log while scanning it instead of aggregating all of it.
+    The batch's own output holds the new count of every (user, term) it
+    touched; any other count is unchanged. Affected pairs are the touched
+    pairs and, for each term whose count changed for the target, every other
+    user of that term. For each, the contribution min(n_target(w), n_y(w)) is
+    taken after and before the batch. All lookups of earlier counts are
+    semi-joins or pushed filters on the counts log, so no batch aggregates the
+    whole history.
     """
     log = f"{state_dir}/counts"
-    touched = common.batch_changes(spark, log, batch_id).select(*TERM_KEYS)
-    after = common.log_rows(spark, log, TERM_KEYS, ["n"], before=batch_id + 1)
-    before = common.log_rows(spark, log, TERM_KEYS, ["n"], before=batch_id)
+    changed = common.batch_changes(spark, log, batch_id)
     is_target = F.col("user_name") == F.lit(user)
-    target_terms = touched.where(is_target).select("term")
-    keys = (
-        touched.where(~is_target)
-        .unionByName(after.where(~is_target).join(target_terms, "term", "left_semi").select(*TERM_KEYS))
-        .distinct()
-    )
-
-    def lookup(counts: DataFrame, name: str) -> DataFrame:
-        return counts.join(keys, TERM_KEYS, "left_semi").select(*TERM_KEYS, F.col("n").alias(name))
+    if batch_id == 0:
+        # Nothing was counted before the first batch: its output is the whole table.
+        target = changed.where(is_target).select("term", F.col("n").alias("t1"))
+        return (
+            changed.where(~is_target)
+            .join(target, "term")
+            .groupBy("user_name")
+            .agg(F.sum(F.least("n", "t1")).alias("d"))
+        )
+    before = common.log_rows(spark, log, TERM_KEYS, ["n"], before=batch_id)
+    changed_keys = changed.select(*TERM_KEYS)
 
-    target_after = after.where(is_target).select("term", F.col("n").alias("t1"))
+    target_changed = changed.where(is_target).select("term", F.col("n").alias("t_new"))
     target_before = before.where(is_target).select("term", F.col("n").alias("t0"))
-    rows = (
-        keys.join(lookup(after, "y1"), TERM_KEYS, "left")
-        .join(lookup(before, "y0"), TERM_KEYS, "left")
-        .join(target_after, "term", "left")
-        .join(target_before, "term", "left")
+    target = target_before.join(target_changed, "term", "full").select(
+        "term", "t0", F.coalesce("t_new", "t0").alias("t1")
+    )
+    touched = (
+        changed.where(~is_target)
+        .select(*TERM_KEYS, F.col("n").alias("y1"))
+        .join(
+            before.join(changed_keys, TERM_KEYS, "left_semi").select(*TERM_KEYS, F.col("n").alias("y0")),
+            TERM_KEYS,
+            "left",
+        )
+    )
+    untouched = (
+        before.where(~is_target)
+        .join(target_changed.select("term"), "term", "left_semi")
+        .join(changed_keys, TERM_KEYS, "left_anti")
+        .select(*TERM_KEYS, F.col("n").alias("y1"), F.col("n").alias("y0"))
     )
     zero = F.lit(0).cast("bigint")
 
     def c(name):
         return F.coalesce(F.col(name), zero)
 
-    return rows.groupBy("user_name").agg(
-        F.sum(F.least(c("t1"), c("y1")) - F.least(c("t0"), c("y0"))).alias("d")
+    return (
+        touched.unionByName(untouched)
+        .join(target, "term", "left")
+        .groupBy("user_name")
+        .agg(F.sum(F.least(c("t1"), c("y1")) - F.least(c("t0"), c("y0"))).alias("d"))
     )
 
 
