@@ -50,34 +50,42 @@ def similar_users_with_zeros(spark: SparkSession, root: str, user: str, k: int =
 
 
 def user_token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """White-space tokens written by each user; the self-similarity that bounds every score."""
     return sim.user_token_totals(_posts(spark, root))
 
 
 def user_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct white-space tokens of each user."""
     return sim.user_vocabulary_size(_posts(spark, root))
 
 
 def posts_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posts and first and last posting time of each account."""
     return _posts_per_user(_posts(spark, root))
 
 
 def term_user_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per single-space token: users, occurrences and the user pairs that share it."""
     return terms.term_user_counts(_posts(spark, root))
 
 
 def top_terms(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k most used white-space tokens, with their number of users."""
     return terms.top_terms(_posts(spark, root), k)
 
 
 def approx_top_terms(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k most used white-space tokens, each count within 0.001 of all tokens."""
     return terms.approx_top_terms(_posts(spark, root), k)
 
 
 def approx_distinct_terms(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct white-space tokens."""
     return terms.approx_distinct_terms(_posts(spark, root))
 
 
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of the number of posting accounts."""
     return terms.approx_distinct_users(_posts(spark, root))
 
 

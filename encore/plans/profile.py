@@ -38,18 +38,22 @@ def approx_distinct_artists_per_country(
 
 
 def min_year_of_pub(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest publication year, compared as integers."""
     return prof.extreme(read_table(spark, root, "albums"), "year_of_pub", "min", "min_year_of_pub")
 
 
 def max_year_of_pub(spark: SparkSession, root: str) -> DataFrame:
+    """Latest publication year, compared as integers."""
     return prof.extreme(read_table(spark, root, "albums"), "year_of_pub", "max", "max_year_of_pub")
 
 
 def min_year_of_birth(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest artist birth year, compared as integers."""
     return prof.extreme(read_table(spark, root, "artists"), "year_of_birth", "min", "min_year_of_birth")
 
 
 def max_year_of_birth(spark: SparkSession, root: str) -> DataFrame:
+    """Latest artist birth year, compared as integers."""
     return prof.extreme(read_table(spark, root, "artists"), "year_of_birth", "max", "max_year_of_birth")
 
 
