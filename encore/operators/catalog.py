@@ -226,7 +226,7 @@ def albums_with_artist(albums: DataFrame, artists: DataFrame) -> DataFrame:
             "num_of_sales",
             mean_score().alias("avg_score"),
         )
-        .transform(lambda df: dimension_join(df, names, "artist_id", "left"))
+        .transform(lambda df: dimension_join(df, names, "artist_id", "left", probe=albums))
         .select(
             "album_id", "artist_id", "album_title", "genre", "year_of_pub",
             "num_of_sales", "avg_score", "art_name", "country",
@@ -240,7 +240,7 @@ def orphan_albums(albums: DataFrame, artists: DataFrame) -> DataFrame:
     slim = albums.select(F.col("id").alias("album_id"), "artist_id")
     null_artist = slim.where(F.col("artist_id").isNull()).withColumn("problem", F.lit("null_artist"))
     unknown = dimension_join(
-        slim.where(F.col("artist_id").isNotNull()), ids, "artist_id", "left_anti"
+        slim.where(F.col("artist_id").isNotNull()), ids, "artist_id", "left_anti", probe=albums
     ).withColumn("problem", F.lit("unknown_artist"))
     return (
         null_artist.unionByName(unknown)

@@ -24,9 +24,9 @@ def heavy_keys(fact: DataFrame, key: str, hot_fraction: float = DEFAULT_HOT_FRAC
     """
     if not 0 < hot_fraction < 1:
         raise ValueError("hot_fraction must lie in (0, 1)")
-    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # The total is one more small aggregate over the per-key counts.
-    total = per_key.agg(F.sum("_n")).first()[0] or 0
+    keyed = fact.where(F.col(key).isNotNull())
+    total = keyed.count()
+    per_key = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     rows = (
         per_key.where(F.col("_n") > F.lit(total * hot_fraction))
         .select(key)
@@ -38,16 +38,19 @@ def heavy_keys(fact: DataFrame, key: str, hot_fraction: float = DEFAULT_HOT_FRAC
 
 def dimension_join(
     fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-    hot_fraction: float = DEFAULT_HOT_FRACTION,
+    hot_fraction: float = DEFAULT_HOT_FRACTION, probe: DataFrame | None = None,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` with heavy keys split off and joined by broadcast.
 
     ``dim`` must hold each key at most once (a dimension). Supports the join
     types that keep fact rows on the left: inner, left, left_semi, left_anti.
+    ``probe`` is a cheaper DataFrame with the same key distribution to find the
+    heavy keys on (for instance the raw table when ``fact`` is its
+    de-duplicated form); by default ``fact`` itself is probed.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = heavy_keys(fact, key, hot_fraction)
+    hot = heavy_keys(fact if probe is None else probe, key, hot_fraction)
     if not hot:
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

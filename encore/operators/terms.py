@@ -58,7 +58,7 @@ def approx_distinct_users(posts: DataFrame, rsd: float = 0.05) -> DataFrame:
 def approx_top_terms(posts: DataFrame, k: int = 100, epsilon: float = 0.001) -> DataFrame:
     """(term, n_est): the k most used white-space tokens, each count within epsilon * N.
 
-    Each partition keeps a Misra-Gries summary of ceil(1 / epsilon) counters
+    Each partition keeps a Misra-Gries summary of max(ceil(1 / epsilon), 2k) counters
     (an under-count of at most epsilon * N_p per partition, so at most
     epsilon * N overall); only the summaries are shuffled and summed. Any term
     whose exact count exceeds the k-th largest by more than 2 * epsilon * N is
@@ -67,7 +67,8 @@ def approx_top_terms(posts: DataFrame, k: int = 100, epsilon: float = 0.001) ->
     check_k(k)
     if not 0 < epsilon < 1:
         raise ValueError("epsilon must lie in (0, 1)")
-    counters = int(-(-1 // epsilon))
+    # More counters only lower the error; 2k keeps at least k terms in practice.
+    counters = max(int(-(-1 // epsilon)), 2 * k)
     words = tokens(posts, "whitespace").select("term")
     summaries = words.mapInArrow(frequent_items(counters), "term string, n bigint")
     return (
