@@ -62,7 +62,8 @@ def approx_top_terms(posts: DataFrame, k: int = 100, epsilon: float = 0.001) ->
     (an under-count of at most epsilon * N_p per partition, so at most
     epsilon * N overall); only the summaries are shuffled and summed. Any term
     whose exact count exceeds the k-th largest by more than 2 * epsilon * N is
-    guaranteed a place in the result.
+    guaranteed a place in the result. Fewer than k surviving terms (possible
+    only when nearly every term is rare) fall back to exact counts.
     """
     check_k(k)
     if not 0 < epsilon < 1:
@@ -71,10 +72,18 @@ def approx_top_terms(posts: DataFrame, k: int = 100, epsilon: float = 0.001) ->
     counters = max(int(-(-1 // epsilon)), 2 * k)
     words = tokens(posts, "whitespace").select("term")
     summaries = words.mapInArrow(frequent_items(counters), "term string, n bigint")
-    return (
+    estimates = (
         summaries.where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(F.sum("n").alias("n_est"))
-        .orderBy(F.desc("n_est"), F.asc("term"))
-        .limit(k)
     )
+    if posts.sparkSession.sparkContext.getCheckpointDir():
+        # The merged summary is small: materialise it once, and if fewer than k
+        # terms survived (almost every term rarer than the per-partition
+        # threshold), count exactly instead, which meets the bound trivially.
+        estimates = estimates.checkpoint(eager=True)
+        if estimates.count() < k:
+            estimates = (
+                term_counts(posts, "whitespace").groupBy("term").agg(F.sum("n").alias("n_est"))
+            )
+    return estimates.orderBy(F.desc("n_est"), F.asc("term")).limit(k)

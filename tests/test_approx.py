@@ -54,3 +54,13 @@ def test_approx_top_terms_error_bound(tables):
     kth = sorted(exact.values(), reverse=True)[k - 1]
     returned = {t for t, _ in got}
     assert all(t in returned for t, n in exact.items() if n > kth + 0.002 * total)
+
+
+def test_approx_top_terms_falls_back_when_summaries_lose_terms(spark):
+    from tests.fixtures import posts
+
+    # Made-up posts in which every word occurs once: the summaries keep nothing.
+    texts = [(f"u{i % 3}", " ".join(f"w{i}_{j}" for j in range(5))) for i in range(40)]
+    df = posts(spark, texts).repartition(4)
+    got = terms.approx_top_terms(df, k=3, epsilon=0.5).collect()
+    assert [tuple(r) for r in got] == [("w0_0", 1), ("w0_1", 1), ("w0_2", 1)]
