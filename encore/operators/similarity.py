@@ -81,21 +81,35 @@ def user_pair_similarity(posts: DataFrame, user_x: str, user_y: str) -> DataFram
     )
 
 
-def similarity_scores(posts: DataFrame, user: str, split: str = "space") -> DataFrame:
+# Above this many distinct target words the target side is not broadcast.
+BROADCAST_TERMS = 1_000_000
+
+
+def similarity_scores(
+    posts: DataFrame, user: str, split: str = "space", broadcast_terms: int = BROADCAST_TERMS
+) -> DataFrame:
     """(user_name, score) for every other user sharing at least one token.
 
-    The target's counts are read through a pushed-down filter and computed
-    once. Everybody else's tokens are joined with them before aggregating,
-    so only shared words reach the (user, term) aggregation and its shuffle;
-    adaptive execution broadcasts the target's counts when their measured
-    size allows and otherwise shuffles both sides, splitting skewed (very
-    common) terms.
+    The target's counts are read through a pushed-down filter, materialised
+    once (in the session's checkpoint folder when one is set) and counted.
+    Up to ``broadcast_terms`` words they are broadcast: everybody else's
+    tokens are joined with them map-side before aggregating, so only shared
+    words reach the (user, term) aggregation and its shuffle. Beyond that,
+    everybody's counts are aggregated first and joined with the target's by a
+    shuffle join on ``term``, whose skewed (very common) terms adaptive
+    execution splits.
     """
     target = _user_counts(posts, user, split, "n_target")
-    shared = tokens(posts.where(F.col("user_name") != F.lit(user)), split).join(target, "term")
-    others = shared.groupBy("user_name", "term").agg(
-        F.count(F.lit(1)).alias("n"), F.max("n_target").alias("n_target")
-    )
+    if posts.sparkSession.sparkContext.getCheckpointDir():
+        target = target.checkpoint(eager=True)
+    others_posts = posts.where(F.col("user_name") != F.lit(user))
+    if target.count() <= broadcast_terms:
+        shared = tokens(others_posts, split).join(F.broadcast(target), "term")
+        others = shared.groupBy("user_name", "term").agg(
+            F.count(F.lit(1)).alias("n"), F.max("n_target").alias("n_target")
+        )
+    else:
+        others = term_counts(others_posts, split).join(target, "term")
     return others.groupBy("user_name").agg(F.sum(F.least("n", "n_target")).alias("score"))
 
 

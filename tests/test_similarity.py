@@ -139,3 +139,9 @@ def test_all_pairs_keeps_nul_and_prefix_terms_apart(spark):
         ("u3", 1, "u1", 1),
         ("u4\x00", 1, "u1", 1), ("u4\x00", 2, "u2", 1),
     ])
+
+
+def test_large_target_vocabulary_takes_the_shuffle_join(p):
+    small = rows(sim.similarity_scores(p, "ann", "space").orderBy("user_name"))
+    large = rows(sim.similarity_scores(p, "ann", "space", broadcast_terms=0).orderBy("user_name"))
+    assert small == large == [("bob", 3), ("cat", 3), ("eve", 1), ("fay g", 1)]
