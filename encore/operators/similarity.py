@@ -85,32 +85,48 @@ def user_pair_similarity(posts: DataFrame, user_x: str, user_y: str) -> DataFram
 BROADCAST_TERMS = 1_000_000
 
 
+def overlap_scores(
+    words: DataFrame, target: DataFrame, broadcast_terms: int = BROADCAST_TERMS
+) -> DataFrame:
+    """(user_name, score) from other users' token rows and the target's counts.
+
+    ``words`` holds one (user_name, term) row per token occurrence of every
+    other user; ``target`` holds (term, n_target). The target side is
+    materialised once (in the session's checkpoint folder when one is set) and
+    counted. Up to ``broadcast_terms`` words it is broadcast and the tokens
+    are joined with it map-side before aggregating, so only shared words reach
+    the (user, term) aggregation and its shuffle. Beyond that, the tokens are
+    aggregated first and joined by a shuffle join on ``term``, whose skewed
+    (very common) terms adaptive execution splits.
+    """
+    if target.sparkSession.sparkContext.getCheckpointDir():
+        target = target.checkpoint(eager=True)
+    if target.count() <= broadcast_terms:
+        counts = (
+            words.join(F.broadcast(target), "term")
+            .groupBy("user_name", "term")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("n_target").alias("n_target"))
+        )
+    else:
+        counts = (
+            words.groupBy("user_name", "term")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .join(target, "term")
+        )
+    return counts.groupBy("user_name").agg(F.sum(F.least("n", "n_target")).alias("score"))
+
+
 def similarity_scores(
     posts: DataFrame, user: str, split: str = "space", broadcast_terms: int = BROADCAST_TERMS
 ) -> DataFrame:
     """(user_name, score) for every other user sharing at least one token.
 
-    The target's counts are read through a pushed-down filter, materialised
-    once (in the session's checkpoint folder when one is set) and counted.
-    Up to ``broadcast_terms`` words they are broadcast: everybody else's
-    tokens are joined with them map-side before aggregating, so only shared
-    words reach the (user, term) aggregation and its shuffle. Beyond that,
-    everybody's counts are aggregated first and joined with the target's by a
-    shuffle join on ``term``, whose skewed (very common) terms adaptive
-    execution splits.
+    The target's counts are read through a pushed-down filter; scoring is
+    :func:`overlap_scores` (broadcast below a checked size, shuffle join above).
     """
     target = _user_counts(posts, user, split, "n_target")
-    if posts.sparkSession.sparkContext.getCheckpointDir():
-        target = target.checkpoint(eager=True)
-    others_posts = posts.where(F.col("user_name") != F.lit(user))
-    if target.count() <= broadcast_terms:
-        shared = tokens(others_posts, split).join(F.broadcast(target), "term")
-        others = shared.groupBy("user_name", "term").agg(
-            F.count(F.lit(1)).alias("n"), F.max("n_target").alias("n_target")
-        )
-    else:
-        others = term_counts(others_posts, split).join(target, "term")
-    return others.groupBy("user_name").agg(F.sum(F.least("n", "n_target")).alias("score"))
+    words = tokens(posts.where(F.col("user_name") != F.lit(user)), split)
+    return overlap_scores(words, target, broadcast_terms)
 
 
 def similar_users(posts: DataFrame, user: str, k: int = 10, split: str = "space") -> DataFrame:

@@ -20,24 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.params import check_k
+from encore.operators.similarity import overlap_scores
 from encore.sources import lines as L
 from encore.sources import text_io
 
 
 def _scores(posts: DataFrame, user: str, k: int) -> DataFrame:
-    counts = (
-        posts.select("user_name", F.explode(F.split("text", " ", -1)).alias("term"))
-        .groupBy("user_name", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
+    """Top k other users by overlap of single-space tokens; every line counts."""
+    words = posts.select("user_name", F.explode(F.split("text", " ", -1)).alias("term"))
+    is_target = F.col("user_name") == F.lit(user)
+    target = (
+        words.where(is_target).groupBy("term").agg(F.count(F.lit(1)).alias("n_target"))
     )
-    target = counts.where(F.col("user_name") == F.lit(user)).select(
-        "term", F.col("n").alias("n_target")
-    )
-    others = counts.where(F.col("user_name") != F.lit(user))
     return (
-        others.join(target, "term")
-        .groupBy("user_name")
-        .agg(F.sum(F.least("n", "n_target")).alias("score"))
+        overlap_scores(words.where(~is_target), target)
         .orderBy(F.desc("score"), F.asc("user_name"))
         .limit(check_k(k))
     )
@@ -93,3 +89,19 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+# Reference SQL (DuckDB): the job over the post_lines table for one user, k = 10.
+SIMILAR_USERS_JOB_SQL = """
+WITH p AS (
+  SELECT split_part(line, chr(9), 1) AS user_name, string_split(line, chr(9))[2] AS text
+  FROM post_lines WHERE strpos(line, chr(9)) > 0),
+c AS (
+  SELECT user_name, t AS term, count(*) AS n
+  FROM p, unnest(string_split(text, ' ')) AS u(t) GROUP BY user_name, t),
+t AS (SELECT term, n FROM c WHERE user_name = 'loopcast_daily')
+SELECT c.user_name, CAST(sum(least(c.n, t.n)) AS BIGINT) AS score
+FROM c JOIN t ON c.term = t.term
+WHERE c.user_name <> 'loopcast_daily'
+GROUP BY c.user_name ORDER BY score DESC, c.user_name LIMIT 10
+"""
