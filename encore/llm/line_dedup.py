@@ -100,6 +100,13 @@ def remove_boilerplate(
     )
 
 
+def with_length(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """``docs`` with the stored text length brought up to date, where there is such a column."""
+    if length_col not in docs.columns:
+        return docs
+    return docs.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
+
+
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the lines that many sources share."""
     docs = documents(spark, root).select("doc_id", "source", "text")

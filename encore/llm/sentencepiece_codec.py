@@ -262,8 +262,12 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     return encoded.select("doc_id", "part", "ids").mapInArrow(run, f"doc_id {kind}, part long, ids array<int>, text string")
 
 
-def sentencepiece_round_trip(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Ids of every document in parts, and the text decoded from them."""
+def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """(doc_id, part, n_tokens, ids, text): the ids of every part and the text decoded from them."""
     model = read_model(model_path or default_model())
-    encoded = encode(documents(spark, root), model)
-    return decode(encoded, model).select("doc_id", "part", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
+    return decode(encode(docs, model), model).select("doc_id", "part", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
+
+
+def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of all documents in parts, and the text decoded from them."""
+    return round_trip(documents(spark, root))
