@@ -33,12 +33,19 @@ CHUNK_CHARS = 32_768
 FAN_IN = 64
 _SEGMENT = re.compile(r" +[^ ]*|[^ ]+")
 _WORD_START = re.compile(r"(?<=[^ ]) ")
-_MEMO = 200_000
+_MEMO = 100_000
 # Protobuf merges a repeated field into the first: this sets normalizer_spec.add_dummy_prefix to false.
 _NO_PREFIX = bytes([0x1A, 2, 0x18, 0])
 _loaded: dict[bytes, "Codec"] = {}
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Short batches: lists of ids take far more memory in Python than the text does in Arrow."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 class Codec:
     """Encoder and decoder for one byte-pair model file with byte fallback."""
 
@@ -196,7 +203,7 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(model)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [codec.encode(" " + t) if t else [] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.zeros(len(ids), np.int64)), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "part", "ids"])
@@ -225,7 +232,7 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col
 
     def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(model)
-        for batch in batches:
+        for batch in _slices(batches):
             rows = zip(*(batch.column(i).to_pylist() for i in range(2, 7)))
             ids = [Chunk(codec, before, body, after).trace(e, x) for before, body, after, e, x in rows]
             yield pa.RecordBatch.from_arrays(
@@ -252,7 +259,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(model)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch.column(2)
             flat, ends = np.asarray(ids.flatten()), np.cumsum([len(x) if x.is_valid else 0 for x in ids]).tolist()
             texts = [codec.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)]
