@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from encore.llm.common import documents
 
 # Labelled documents of either class that are fitted at most.
-SAMPLE_DOCS = 1_000
+SAMPLE_DOCS = 600
 # A beginning marks toxic words if this share of its rate is toxic and its
 # log-likelihood ratio rules out chance among the many beginnings tested.
 PURITY = 0.9
