@@ -327,9 +327,10 @@ def top_artists_by_sales(albums: DataFrame, artists: DataFrame, k: int = 10) ->
         .limit(k)
     )
     names = artists.select(F.col("id").alias("artist_id"), "art_name")
+    # Artists meet the k broadcast rows where they are read; a left join would shuffle them all.
+    named = names.join(F.broadcast(totals.select("artist_id")), "artist_id")
     return (
-        F.broadcast(totals)
-        .join(names, "artist_id", "left")
+        totals.join(F.broadcast(named), "artist_id", "left")
         .select("artist_id", "art_name", "total_sales")
         .orderBy(F.desc("total_sales"), F.asc("artist_id"))
     )
@@ -341,8 +342,10 @@ def duplicate_album_rows(albums: DataFrame) -> DataFrame:
 
     # A struct of all columns compares nulls as equal, so it identifies a full row.
     row = F.struct(*[F.col(c) for c in ALBUM_COLUMNS])
+    repeated = albums.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("id")
     return (
-        albums.groupBy(F.col("id").alias("album_id"))
+        albums.join(repeated, "id", "left_semi")  # whole rows only for repeated ids
+        .groupBy(F.col("id").alias("album_id"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct(row).alias("n_versions"))
         .where(F.col("n_rows") >= 2)
     )

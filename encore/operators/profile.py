@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_RSD = 0.05
+# Many groups are estimated at once, so each needs a smaller error.
+GROUP_RSD = 0.02
 
 
 def _distinct(col: str, exact: bool, rsd: float):
@@ -68,7 +70,7 @@ def catalog_profile(
     )
 
 
-def approx_distinct_artists_per_country(artists: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct_artists_per_country(artists: DataFrame, rsd: float = GROUP_RSD) -> DataFrame:
     return artists.groupBy("country").agg(
         F.approx_count_distinct("id", rsd).alias("distinct_artists")
     )

@@ -158,16 +158,18 @@ def similar_users_with_zeros(posts: DataFrame, user: str, k: int = 10) -> DataFr
 def user_token_totals(posts: DataFrame) -> DataFrame:
     """(user_name, n_tokens): white-space tokens per user, 0 for blank writers.
 
-    Counts tokens per post with ``size`` (no explode), then sums per user.
+    Counts tokens per post with ``size`` (no explode) before copies are removed,
+    so that no text is shuffled, then sums per user.
     """
-    per_post = dedup_posts(posts, "user_name", "text").select(
+    counted = posts.select(
+        "post_id",
         "user_name",
         F.when(F.col("text").isNull(), F.lit(0))
         .otherwise(F.size(whitespace_tokens("text")))
         .cast("bigint")
         .alias("k"),
     )
-    return per_post.groupBy("user_name").agg(F.sum("k").alias("n_tokens"))
+    return dedup_posts(counted, "user_name", "k").groupBy("user_name").agg(F.sum("k").alias("n_tokens"))
 
 
 def user_vocabulary_size(posts: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def approx_distinct_countries(spark: SparkSession, root: str, rsd: float = prof.
 
 
 def approx_distinct_artists_per_country(
-    spark: SparkSession, root: str, rsd: float = prof.DEFAULT_RSD
+    spark: SparkSession, root: str, rsd: float = prof.GROUP_RSD
 ) -> DataFrame:
     """Estimated distinct artist ids per country; the set of countries is exact."""
     return prof.approx_distinct_artists_per_country(read_table(spark, root, "artists"), rsd)

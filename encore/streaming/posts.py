@@ -1,9 +1,7 @@
 """Streaming jobs over arriving posts.
 
-Posts arrive in ingested_at order. A redelivered copy is an exact copy, so it
-carries the same ingested_at as the first copy; de-duplicating on
-(post_id, ingested_at) under a watermark on ingested_at therefore removes
-every copy while keeping only ``dedup_delay`` worth of post ids in state.
+Files may arrive in any order, so every post id read is kept in the stream's
+state (on disk with the RocksDB provider) and a copy is recognised at any age.
 Late posts (posted days before they are ingested) are ordinary input here.
 """
 
@@ -18,7 +16,6 @@ from encore.operators.params import check_k
 from encore.streaming import common
 from encore.streaming.catalog import _trigger
 
-DEDUP_DELAY = "1 day"
 LATENESS = "31 days"
 
 
@@ -32,19 +29,21 @@ def utc_instant(col: str):
     return F.concat(F.col(col).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
 
 
-def distinct_posts(posts: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Streaming posts with copies removed; adds the event-time column ``_ingested``."""
-    return (
-        posts.withColumn("_ingested", utc_instant("ingested_at"))
-        .withWatermark("_ingested", dedup_delay)
-        .dropDuplicates(["post_id", "_ingested"])
-    )
+def utc_hour(col: str):
+    """Start of the clock hour of a UTC wall-clock timestamp, whatever the session time zone."""
+    text = F.col(col).cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
+def distinct_posts(posts: DataFrame) -> DataFrame:
+    """Streaming posts with copies removed, however late a post or its copy arrives."""
+    return posts.dropDuplicates(["post_id"])
 
 
-def start_post_ingest(posts: DataFrame, state_dir: str, dedup_delay: str = DEDUP_DELAY, **trigger):
+def start_post_ingest(posts: DataFrame, state_dir: str, **trigger):
     """Append each distinct post once to ``<state_dir>/posts`` (exactly-once file sink)."""
     out = (
-        distinct_posts(posts, dedup_delay)
+        distinct_posts(posts)
         .select("post_id", "user_name", "text", "posted_at", "ingested_at")
         .writeStream.format("parquet")
         .outputMode("append")
@@ -76,10 +75,10 @@ def _start_keyed_counts(agg: DataFrame, state_dir: str, keys: list[str], on_batc
     return [q]
 
 
-def term_count_stream(posts: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
+def term_count_stream(posts: DataFrame) -> DataFrame:
     """Streaming (user_name, term, n) over single-space tokens of distinct posts."""
     return (
-        distinct_posts(posts, dedup_delay)
+        distinct_posts(posts)
         .select("user_name", F.explode(space_tokens("text")).alias("term"))
         .groupBy("user_name", "term")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -199,7 +198,7 @@ def hourly_counts_stream(posts: DataFrame, lateness: str = LATENESS) -> DataFram
         .groupBy(
             "user_name",
             F.window("_posted", "1 hour").alias("w"),
-            F.date_trunc("hour", F.col("posted_at")).alias("window_start"),
+            utc_hour("posted_at").alias("window_start"),
         )
         .agg(F.count(F.lit(1)).alias("n_posts"))
         .select("user_name", "window_start", "n_posts")
@@ -211,14 +210,14 @@ def hourly_counts_stream(posts: DataFrame, lateness: str = LATENESS) -> DataFram
 
 def post_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The post table built by streaming ``posts``: each post id once."""
-    state = out_dir or job_path(spark, "post_stream_ingest", root)
+    state = out_dir or job_path(spark, "post_stream_ingest", root, common.table_version(spark, root, "posts"))
     common.run(start_post_ingest(common.table_stream(spark, root, "posts"), state))
     return spark.read.parquet(f"{state}/posts")
 
 
 def stream_user_term_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per-user single-space word counts kept current while posts stream in."""
-    state = out_dir or job_path(spark, "stream_user_term_counts", root)
+    state = out_dir or job_path(spark, "stream_user_term_counts", root, common.table_version(spark, root, "posts"))
     stream = common.table_stream(spark, root, "posts")
     common.run(_start_keyed_counts(term_count_stream(stream), state, TERM_KEYS))
     return current_counts(spark, state)
@@ -228,7 +227,7 @@ def stream_similar_users(
     spark: SparkSession, root: str, user: str, k: int = 10, out_dir: str | None = None
 ) -> DataFrame:
     """``user``'s top k recommendations kept current while posts stream in."""
-    state = out_dir or job_path(spark, "stream_similar_users", root, user, k)
+    state = out_dir or job_path(spark, "stream_similar_users", root, common.table_version(spark, root, "posts"), user, k)
     common.run(start_similar_users(common.table_stream(spark, root, "posts"), user, k, state))
     folder = f"{state}/recommendations"
     return (
@@ -242,7 +241,7 @@ def stream_posts_per_user_hour(
     spark: SparkSession, root: str, out_dir: str | None = None
 ) -> DataFrame:
     """Hourly post counts per user by posting time, late posts included."""
-    state = out_dir or job_path(spark, "stream_posts_per_user_hour", root)
+    state = out_dir or job_path(spark, "stream_posts_per_user_hour", root, common.table_version(spark, root, "posts"))
     stream = common.table_stream(spark, root, "posts")
     common.run(_start_keyed_counts(hourly_counts_stream(stream), state, HOUR_KEYS))
     return current_hours(spark, state)

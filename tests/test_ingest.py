@@ -91,3 +91,19 @@ def test_post_lines(spark):
         ("", "no user", "p.tsv", 2), ("ann", "a  b", "p.tsv", 1), ("bob", "", "p.tsv", 4)
     ]
     assert [tuple(r) for r in bad.collect()] == [("p.tsv", 3, "no tab here", "no_tab")]
+
+
+def test_ingest_and_quarantine_can_be_read_together(spark, data_dir):
+    from encore.plans import ingest
+    from encore.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    for table, good, bad in (
+        ("album_lines", ingest.album_ingest, ingest.album_lines_quarantine),
+        ("artist_lines", ingest.artist_ingest, ingest.artist_lines_quarantine),
+        ("post_lines", ingest.post_ingest, ingest.post_lines_quarantine),
+    ):
+        first, second = good(spark, root), bad(spark, root)
+        keys = [c for c in ("file_name", "line_no", "delivered_at") if c in first.columns and c in second.columns]
+        both = first.select(*keys).union(second.select(*keys)).distinct().count()
+        assert both == read_table(spark, root, table).select(*keys).distinct().count()

@@ -121,3 +121,32 @@ def test_post_streams_restart_and_skip_copies(spark, data_dir, scratch_dir):
         F.countDistinct("post_id").alias("n_posts")
     )
     assert _sorted(hours) == _sorted(want)
+
+
+def test_post_stream_reads_folders_replaced_files_and_any_order(spark, data_dir, scratch_dir):
+    posts = pq.read_table(f"{data_dir}/sf0.001/posts.parquet")
+    posts = posts.take(pc.sort_indices(posts, [("ingested_at", "descending")]))
+    ids = lambda df: sorted(r["post_id"] for r in df.select("post_id").collect())
+    every = sorted(set(posts["post_id"].to_pylist()))
+
+    # A folder of part files, the newest posts first and one file per batch.
+    _write_chunks(f"{scratch_dir}/many/posts.parquet", _chunks(posts, 4))
+    stream = common.table_stream(spark, f"{scratch_dir}/many", "posts", max_files_per_trigger=1)
+    common.run(sp.start_post_ingest(stream, f"{scratch_dir}/state"))
+    assert ids(spark.read.parquet(f"{scratch_dir}/state/posts")) == every
+
+    # A file that is replaced by a longer one is read anew.
+    os.makedirs(f"{scratch_dir}/one")
+    for part in (posts.slice(0, 300), posts):
+        pq.write_table(part, f"{scratch_dir}/one/posts.parquet")
+        assert ids(sp.post_stream_ingest(spark, f"{scratch_dir}/one")) == sorted(set(part["post_id"].to_pylist()))
+
+
+def test_hours_are_utc_in_any_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00' AS t").select(sp.utc_hour("t").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hours == "2024-03-10 02:00:00"
