@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from encore.config import shared_root
 
 # Rows a side may have to be broadcast; larger sides take a shuffle join.
 BROADCAST_ROWS = 500_000
+Model = TypeVar("Model")
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -32,3 +37,27 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow, written table for broadcast if it has at most ``limit`` rows."""
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def sample_by_id(docs: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows of ``docs``, always the same ones; rows without an id are never taken.
+
+    Only ids are sorted; other columns are read for the chosen rows alone.
+    """
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(*order).limit(limit).distinct()
+    return docs.join(F.broadcast(chosen), "doc_id").orderBy(*order).limit(limit)
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[list[dict]], Model]) -> Model:
+    """``fit`` of the rows of a bounded sample, run in a single task.
+
+    The driver receives the fitted model only. A task that is lost is run again.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(rows))], pa.binary())], ["model"])
+
+    found = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found["model"]) if found else fit([])

@@ -12,6 +12,7 @@ calibrated on labelled documents that the field was not fitted to.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import documents
+from encore.llm.common import documents, fit_in_task
 
 # Labelled documents of either class that are fitted at most.
-SAMPLE_DOCS = 600
+SAMPLE_DOCS = 1_000
 # A beginning marks toxic words if this share of its rate is toxic and its
 # log-likelihood ratio rules out chance among the many beginnings tested.
 PURITY = 0.9
@@ -102,7 +103,8 @@ def _evidence(tagged: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], toxic: list[int], share_toxic: float) -> ToxicityModel:
     """Fit the field and the calibration; ``share_toxic`` is the share of toxic documents in the corpus."""
-    words, y = [_WORD.findall(t) for t in texts], np.array(toxic, float)
+    # Most words recur: one string for each keeps the sample small in memory.
+    words, y = [list(map(sys.intern, _WORD.findall(t))) for t in texts], np.array(toxic, float)
     if not 0 < y.sum() < len(y):
         prior = float(np.clip(y.mean() if len(y) else 0.0, 1e-6, 1 - 1e-6))
         return ToxicityModel({}, -5.0, np.ones((2, 2)), np.array([np.log(prior / (1 - prior)), 0.0, 0.0]))
@@ -119,8 +121,8 @@ def fit(texts: list[str], toxic: list[int], share_toxic: float) -> ToxicityModel
 def _fit_field(words: list[list[str]], y: np.ndarray, own: np.ndarray) -> ToxicityModel:
     """The field fitted to the documents numbered ``own``, not yet calibrated."""
 
-    # A beginning is counted once for each word it follows, so that copies of one text count once.
-    seen: list[dict[str, set[str]]] = [defaultdict(set), defaultdict(set)]
+    # A beginning counts once for each pair of neighbouring words that has it, so that copies of one text count once.
+    seen: list[Counter[str]] = [Counter(), Counter()]
     for value in (0, 1):
         follows = defaultdict(set)
         for i in own[y[own] == value]:
@@ -128,12 +130,12 @@ def _fit_field(words: list[list[str]], y: np.ndarray, own: np.ndarray) -> Toxici
                 follows[word].add(before)
         for word, befores in follows.items():
             for f in _beginnings(word):
-                seen[value][f] |= befores
+                seen[value][f] += len(befores)
     n_clean, n_toxic = (sum(len(set(words[i])) for i in own if y[i] == c) or 1 for c in (0, 1))
     expected_share = n_toxic / (n_toxic + n_clean)
     strong: dict[str, float] = {}  # beginning -> toxic share of its rate
-    for f, befores in seen[1].items():
-        t, c = len(befores), len(seen[0].get(f, ()))
+    for f, t in seen[1].items():
+        c = seen[0][f]
         share = t / (t + c)
         if share > expected_share:
             chance = t * np.log(share / expected_share) + (c * np.log((1 - share) / (1 - expected_share)) if c else 0.0)
@@ -218,9 +220,14 @@ def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     one_class = lambda value: (
         known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs))
     sample = F.broadcast(one_class(0).unionByName(one_class(1)))  # bounded by the parameter
-    rows = sorted(docs.join(sample, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").collect())
+    rows = docs.join(sample, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
     share = counts.get(1, 0) / max(1, counts.get(0, 0) + counts.get(1, 0))
-    return fit([r["text"] for r in rows], [r["toxic"] for r in rows], share)
+
+    def fit_rows(rows: list[dict]) -> ToxicityModel:
+        rows.sort(key=lambda r: (r["doc_id"], r["text"], r["toxic"]))
+        return fit([r["text"] for r in rows], [r["toxic"] for r in rows], share)
+
+    return fit_in_task(rows, fit_rows)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
