@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.kernels import frequent_items
 from encore.functions.text import whitespace_tokens
 from encore.operators.params import check_k
 from encore.operators.similarity import term_counts, tokens
 
+MAX_TRACKED = 1_000_000  # the most items that approx_top_k can track
+
 
 def term_user_counts(posts: DataFrame) -> DataFrame:
     """(term, n_users, n, pair_count) over single-space tokens.
@@ -58,32 +61,20 @@ def approx_distinct_users(posts: DataFrame, rsd: float = 0.05) -> DataFrame:
 def approx_top_terms(posts: DataFrame, k: int = 100, epsilon: float = 0.001) -> DataFrame:
     """(term, n_est): the k most used white-space tokens, each count within epsilon * N.
 
-    Each partition keeps a Misra-Gries summary of max(ceil(1 / epsilon), 2k) counters
-    (an under-count of at most epsilon * N_p per partition, so at most
-    epsilon * N overall); only the summaries are shuffled and summed. Any term
-    whose exact count exceeds the k-th largest by more than 2 * epsilon * N is
-    guaranteed a place in the result. Fewer than k surviving terms (possible
-    only when nearly every term is rare) fall back to exact counts.
+    Spark's frequent-items sketch is merged map-side; tracking m items, it is off by
+    at most 3.5 / m of all tokens. Any term whose exact count exceeds the k-th largest
+    by more than 2 * epsilon * N is in the result. When nearly every term is rare the
+    sketch reports fewer than k; terms are then counted exactly.
     """
     check_k(k)
     if not 0 < epsilon < 1:
         raise ValueError("epsilon must lie in (0, 1)")
-    # More counters only lower the error; 2k keeps at least k terms in practice.
-    counters = max(int(-(-1 // epsilon)), 2 * k)
-    words = tokens(posts, "whitespace").select("term")
-    summaries = words.mapInArrow(frequent_items(counters), "term string, n bigint")
-    estimates = (
-        summaries.where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(F.sum("n").alias("n_est"))
-    )
-    if posts.sparkSession.sparkContext.getCheckpointDir():
-        # The merged summary is small: materialise it once, and if fewer than k
-        # terms survived (almost every term rarer than the per-partition
-        # threshold), count exactly instead, which meets the bound trivially.
-        estimates = estimates.checkpoint(eager=True)
-        if estimates.count() < k:
-            estimates = (
-                term_counts(posts, "whitespace").groupBy("term").agg(F.sum("n").alias("n_est"))
-            )
-    return estimates.orderBy(F.desc("n_est"), F.asc("term")).limit(k)
+    tracked = max(math.ceil(7 / epsilon), 4 * k)  # half the allowed error, and room for k terms
+    if tracked <= MAX_TRACKED:
+        words = tokens(posts, "whitespace").select("term")
+        found = words.agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top")).first()["top"] or []
+        if len(found) == k:  # k rows, so small enough to pass through the driver
+            return posts.sparkSession.createDataFrame(
+                [(r["item"], r["count"]) for r in found], "term string, n_est bigint"
+            ).orderBy(F.desc("n_est"), F.asc("term"))
+    return top_terms(posts, k).select("term", F.col("n").alias("n_est"))

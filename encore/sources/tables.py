@@ -6,7 +6,10 @@ filters into the Parquet scan, so readers never select columns themselves.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -15,3 +18,24 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
+
+
+def published(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest version of a table kept by :func:`publish`, or None before the first."""
+    log = f"{folder}/versions"
+    spark.createDataFrame([], "version bigint").write.mode("append").parquet(log)  # so that it exists
+    newest = spark.read.schema("version bigint").parquet(log).agg(F.max("version")).first()[0]
+    return None if newest is None else spark.read.parquet(f"{folder}/{newest}")
+
+
+def publish(table: DataFrame, folder: str) -> DataFrame:
+    """Write ``table`` as the newest version in ``folder`` and return it read back.
+
+    A version counts once it is listed, after all its files are written, so a
+    failed write leaves the earlier version current. Earlier versions stay for
+    readers that still use them.
+    """
+    spark, version = table.sparkSession, time.time_ns()
+    table.write.parquet(f"{folder}/{version}")
+    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{folder}/versions")
+    return spark.read.parquet(f"{folder}/{version}")

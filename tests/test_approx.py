@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from encore.operators import all_pairs
 from encore.operators import profile as prof
 from encore.operators import similarity as sim
 from encore.operators import terms
@@ -56,6 +57,34 @@ def test_approx_top_terms_error_bound(tables):
     assert all(t in returned for t, n in exact.items() if n > kth + 0.002 * total)
 
 
+def test_distinct_count_queries(spark, data_dir):
+    from encore.plans import profile
+
+    root = f"{data_dir}/sf0.01"
+    for query, table, column in (
+        (profile.approx_distinct_artists, "artists", "id"), (profile.approx_distinct_albums, "albums", "id"),
+        (profile.approx_distinct_genres, "albums", "genre"), (profile.approx_distinct_countries, "artists", "country"),
+    ):
+        exact = read_table(spark, root, table).agg(F.countDistinct(column)).first()[0]
+        assert _within(query(spark, root).first()[0], exact), column
+
+
+def test_sampled_similarity_finds_most_of_the_top_ten(tables):
+    top = lambda df: {(r.user_name, r.other_user) for r in df.collect()}
+    exact = top(all_pairs.similar_users_all(tables["posts"]))
+    sampled = top(all_pairs.approx_similar_users_all(tables["posts"]))
+    assert len(exact & sampled) >= 0.7 * len(exact)
+
+
+def test_sampled_similarity_takes_counts_of_any_size(spark, monkeypatch):
+    counts = spark.createDataFrame(
+        [("a", "w", 3_000_000_000), ("b", "w", 4_000_000_000)], "user_name string, term string, n bigint")
+    monkeypatch.setattr(all_pairs, "term_counts", lambda posts, how: counts)
+    got = all_pairs.approx_similar_users_all(counts, k=1, n_blocks=1).collect()
+    assert {r.user_name for r in got} == {"a", "b"}
+    assert all(abs(r.score - 3_000_000_000) <= 10 for r in got)
+
+
 def test_approx_top_terms_falls_back_when_summaries_lose_terms(spark):
     from tests.fixtures import posts
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from encore.operators.upsert import album_upsert, artist_upsert
 from encore.schemas import CATALOG_LINES, POST_LINES
 from encore.sources import lines as L
@@ -107,3 +109,24 @@ def test_ingest_and_quarantine_can_be_read_together(spark, data_dir):
         keys = [c for c in ("file_name", "line_no", "delivered_at") if c in first.columns and c in second.columns]
         both = first.select(*keys).union(second.select(*keys)).distinct().count()
         assert both == read_table(spark, root, table).select(*keys).distinct().count()
+
+
+def test_upserts_build_on_earlier_runs(spark, tmp_path):
+    from encore.plans import ingest
+    from encore.sources.tables import publish, published
+
+    target = str(tmp_path / "kept")
+    for run, line in enumerate((
+        "10,1,Renamed,Rock,2001,9,1,1.0,1.0,1.0", "50,1,Added later,Rock,2002,9,1,1.0,1.0,1.0",
+    )):
+        root = str(tmp_path / f"delivery{run}")
+        albums(spark).write.parquet(f"{root}/albums.parquet")
+        spark.createDataFrame([("albums_a.csv", 1, line, T1)], CATALOG_LINES).write.parquet(f"{root}/album_lines.parquet")
+        merged = ingest.album_upsert(spark, root, out_dir=f"{root}/out", target=target)
+    titles = {r.id: r.album_title for r in merged.collect()}
+    assert titles[10] == "Renamed" and titles[50] == "Added later"
+
+    # A write that fails on purpose leaves the kept table as it was.
+    with pytest.raises(Exception):
+        publish(merged.selectExpr("assert_true(id < 0) AS broken"), target)
+    assert {r.id: r.album_title for r in published(spark, target).collect()} == titles
