@@ -24,11 +24,11 @@ NEAR = 0.08
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
     split = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(site_col).cast("string").alias("site"),
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("version"), F.col(site_col).cast("string").alias("site"),
         F.posexplode(F.split(F.col(text_col), "\n")).alias("pos", "line"),
     )
     trimmed = F.trim("line")
-    return split.where(trimmed != "").select("doc_id", "site", "pos", F.unhex(F.md5(trimmed)).alias("key"))
+    return split.where(trimmed != "").select("doc_id", "version", "site", "pos", F.unhex(F.md5(trimmed)).alias("key"))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, salts: int = SALTS) -> DataFrame:
@@ -81,11 +81,13 @@ def remove_boilerplate(
     spread = written(boilerplate_lines(lines, min_sites), "boilerplate")
     cuts = (
         lines.join(spread, "key").where(F.col("doc_id") != F.col("home"))
-        .groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_set("pos").alias("_cut"))
+        .groupBy(F.col("doc_id").alias("_cut_id"), F.col("version").alias("_cut_version")).agg(F.collect_set("pos").alias("_cut"))
     )
     parts = F.split(F.col(text_col), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_cut"))
-    joined = docs.join(cuts, F.col(id_col) == F.col("_cut_id"), "left")
+    # Rows may repeat an id with another text, where other lines are to be cut.
+    same_text = (F.col(id_col) == F.col("_cut_id")) & (F.xxhash64(text_col) == F.col("_cut_version"))
+    joined = docs.join(cuts, same_text, "left")
     cleaned = F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(F.col("_parts"), i)), "\n")
     )
@@ -96,7 +98,7 @@ def remove_boilerplate(
             "n_lines": F.coalesce(F.size("_parts"), F.lit(0)).cast("long"),
             "n_removed": F.coalesce(F.size("_cut"), F.lit(0)).cast("long"),
         })
-        .drop("_cut_id", "_cut", "_parts")
+        .drop("_cut_id", "_cut_version", "_cut", "_parts")
     )
 
 

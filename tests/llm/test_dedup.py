@@ -37,6 +37,12 @@ def test_boilerplate_lines_go_but_stay_once(spark):
     assert untouched.count() == 0
 
 
+def test_rows_that_repeat_an_id_lose_only_their_own_lines(spark):
+    rows = [(i, "Footer", f"s{i}") for i in range(6)] + [(9, "Footer\nmine", "s1"), (9, "first\nFooter", "s2")]
+    got = line_dedup.remove_boilerplate(table(spark, rows), min_sites=6).where("doc_id = 9").collect()
+    assert sorted(r["text"] for r in got) == ["first", "mine"]
+
+
 def test_repeats_match_a_window_by_window_search(spark):
     shared, rng = prose(1, 40).split(), random.Random(5)
     rows = list(ODD)
