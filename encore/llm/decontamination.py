@@ -7,8 +7,9 @@ partitioned by size, and each size class has its own number m of MinHash
 values: the m smallest shingle hashes of an item, with m one more than the
 shingles that an item of the class may miss. A document that contains the item
 then holds at least one of them, so the search loses nothing. Candidates are
-verified by counting the shingles themselves. All of it is built-in Spark
-functions.
+verified by counting the shingles themselves. An item of fewer than five words
+is one shorter shingle, for which documents are also cut into shingles of its
+length. All of it is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -30,17 +31,17 @@ def _with_words(df: DataFrame, text: str) -> DataFrame:
     return df.withColumn("words", F.split(spaced, " ")).where(spaced != "")
 
 
-def _shingles(df: DataFrame, k: int, make, name: str) -> DataFrame:
-    """A row with ``make(k words)`` for each position; a text shorter than ``k`` words gives one.
+def _shingles(df: DataFrame, k: int, make, name: str, shorter: tuple[int, ...] = ()) -> DataFrame:
+    """A row with ``make(k words)`` for each position, and with as many words as each of ``shorter`` says.
 
-    The words are combined after exploding the positions, which Spark compiles
-    into one loop with the join that follows.
+    At the end of a text, shingles hold the words that are left, so a text shorter
+    than ``k`` words gives one at least. The words are combined after exploding the
+    positions, which Spark compiles into one loop with the join that follows.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - k, F.lit(0)))
-    word = lambda j: F.get(F.col("words"), F.col("_at") + j)
-    return df.select("*", F.explode(starts).alias("_at")).withColumn(
-        name, make(*(word(j) for j in range(k)))
-    ).drop("_at", "words", "body")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - min((k, *shorter)), F.lit(0)))
+    shingle = lambda n: make(*(F.get(F.col("words"), F.col("_at") + j) for j in range(n)))
+    made = F.explode(F.array(*map(shingle, (k, *shorter)))) if shorter else shingle(k)
+    return df.select("*", F.explode(starts).alias("_at")).withColumn(name, made).drop("_at", "words", "body")
 
 
 def find_leaks(
@@ -52,13 +53,14 @@ def find_leaks(
     Case and punctuation are ignored. Items or documents with a null id, or
     without any letter or digit, match nothing; repeated rows of an id count as
     one document or item holding the text of all its rows. An item of fewer
-    than ``k`` words is one shingle, found in documents of just those words.
+    than ``k`` words is found wherever a document has just those words in a row.
     """
     # Both skip the nulls past the end of a short text.
-    hashed = lambda df: _shingles(df, k, F.xxhash64, "hash")
-    spelled = lambda df: _shingles(df, k, partial(F.concat_ws, " "), "shingle")
+    hashed = partial(_shingles, k=k, make=F.xxhash64, name="hash")
+    spelled = partial(_shingles, k=k, make=partial(F.concat_ws, " "), name="shingle")
     entries = _with_words(items.where(F.col(item_col).isNotNull()).select(
         F.col(item_col).alias("item_id"), F.col(item_text_col).alias("body")), "body")
+    shorter = tuple(sorted(r[0] for r in entries.select(F.size("words")).where(F.size("words") < k).distinct().collect()))
     parts = written(spelled(entries).distinct(), "benchmark-shingles")
     sizes = parts.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_shingles"))
 
@@ -75,13 +77,14 @@ def find_leaks(
 
     pages = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("body"))
-    probes = hashed(_with_words(pages, "body"))
+    probes = hashed(_with_words(pages, "body"), shorter=shorter)
     candidates = written(
         probes.join(small_side(sketches), "hash").select("doc_id", "item_id").distinct(), "leak-candidates")
 
     suspects = pages.join(small_side(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     shared = (
-        spelled(_with_words(suspects, "body")).join(small_side(parts), "shingle").select("doc_id", "item_id", "shingle").distinct()
+        spelled(_with_words(suspects, "body"), shorter=shorter).join(small_side(parts), "shingle")
+        .select("doc_id", "item_id", "shingle").distinct()
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n_shared"))
     )
     return (
