@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import documents, written
+from encore.llm.common import documents, small_side, written
 from encore.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -206,10 +206,16 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, k: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each near-duplicate group."""
-    groups = near_duplicates(docs, k, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """``docs`` with exactly one row of each near-duplicate group: the first of those with its smallest doc_id.
+
+    Rows are told apart by their place in the table, so repeated ids are fine. A
+    row with a null id stays unless it is a near copy of a row that goes before it.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("at"))
+    placed = written(docs.withColumn("_row", row), "placed-documents")
+    groups = near_duplicates(placed, k, max_bits, id_col="_row")
+    copies = written(groups.where("doc_id.at != component_id.at").select(F.col("doc_id.at").alias("_copy")), "near-copies")
+    return placed.join(small_side(copies), F.col("_row.at") == F.col("_copy"), "left_anti").drop("_row")
 
 
 def simhash_near_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -114,6 +114,15 @@ def test_near_duplicates_with_odd_rows(spark):
     assert {1, 30, 33} <= kept and not {2, 31, 32} & kept
 
 
+def test_each_group_of_near_copies_keeps_one_row(spark):
+    text, others = prose(4, 400), [prose(i, 400) for i in range(6, 9)]
+    rows = [(None, others[0]), (None, text), (None, others[1]), (30, text), (30, text + " end"), (30, others[2]), (31, text)]
+    got = simhash.keep_one_of_each(table(spark, rows))
+    assert got.columns == table(spark, rows).columns
+    assert {(r["doc_id"], r["text"]) for r in got.collect()} == {(None, others[0]), (None, others[1]), (30, text), (30, others[2])}
+    assert got.count() == 4
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (7, 7), (None, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
