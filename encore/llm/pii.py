@@ -7,7 +7,8 @@ same person. A surrogate keeps the type and the format: digits become digits at
 the same places, letters keep their case and script, card numbers keep a valid
 check digit where they had one, and names keep the gender of their form of
 address. Surrogates that collide with each other or with an entity of the corpus
-are drawn again until all are distinct. Everything is built-in Spark functions.
+are drawn again until all are distinct; mailboxes and family names grow with each
+draw, so that short ones never run out. Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -33,7 +34,31 @@ NAMES = {
     "cyrillic": {"m": ("Антон", "Борис", "Виктор", "Глеб", "Денис", "Иван", "Олег", "Павел", "Роман", "Тимур"),
                  "f": ("Алина", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья", "Юлия")},
 }
+# Characters that surrogates draw from, by what they replace; the first match counts.
+# Letters of scripts without an alphabet here become Latin.
+ALPHABETS = {
+    "[0-9]": "0123456789",
+    "[a-z]": "abcdefghijklmnopqrstuvwxyz",
+    "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    r"[\p{IsCyrillic}&&\p{Ll}]": "абвгдежзиклмнопрстуфхцчшэюя",
+    r"[\p{IsCyrillic}&&\p{Lu}]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
+    r"[\p{IsGreek}&&\p{Ll}]": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+    r"\p{Ll}": "àáâäèéêëìíîïòóôöùúûü",
+    r"\p{Lu}": "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
+    r"\p{IsHan}": "安白成东方光海和江金林明南平青山水天文西小心新月云中",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねの",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノ",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하고노도로모보소오조초",
+    r"[\p{IsArabic}&&\p{L}]": "ابتثجحدرزسشصطعغفقكلمنهوي",
+    r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"[\p{IsDevanagari}&&\p{L}]": "कखगघचछजझटठडढतथदधनपफबभमयरलवसह",
+    r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
+    r"\p{N}": "0123456789",
+}
 MAX_DRAWS = 12
+# Letters that mailboxes and family names gain with each further draw.
+GROWTH = 4
 
 
 def _kind(entity: Column) -> Column:
@@ -57,20 +82,19 @@ def _luhn(digits: Column) -> Column:
 
 def _like(text: Column, key: Column) -> Column:
     """``text`` with every digit and letter drawn anew, each from its own kind and script."""
-    def pick(alphabet, i):
-        return F.substring(F.lit(alphabet), _draw(key, i, F.lit(len(alphabet))) + 1, F.lit(1))
-    return F.array_join(F.transform(F.split(text, ""), lambda c, i: (
-        F.when(c.rlike("[0-9]"), pick("0123456789", i))
-        .when(c.rlike("[a-z]"), pick("abcdefghijklmnopqrstuvwxyz", i)).when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
-        .when(c.rlike(r"[\p{IsCyrillic}&&\p{Ll}]"), pick("абвгдежзиклмнопрстуфхцчшэюя", i))
-        .when(c.rlike(r"[\p{IsCyrillic}&&\p{Lu}]"), pick("АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", i))
-        .when(c.rlike(r"\p{Ll}"), pick("àáâäèéêëìíîïòóôöùúûü", i)).when(c.rlike(r"\p{Lu}"), pick("ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ", i))
-        .otherwise(c))), "")
-
-
-def _surrogate(entity: Column, kind: Column, key: Column) -> Column:
+    def drawn(c, i):
+        out = c
+        for pattern, alphabet in reversed(ALPHABETS.items()):
+            at = _draw(key, i, F.lit(len(alphabet))) + 1
+            out = F.when(c.rlike(pattern), F.substring(F.lit(alphabet), at, F.lit(1))).otherwise(out)
+        return out
+    return F.array_join(F.transform(F.split(text, ""), drawn), "")
+
+
+def _surrogate(entity: Column, kind: Column, key: Column, more: int) -> Column:
+    """A surrogate whose mailbox or family name has ``more`` letters than it needs."""
     host = F.regexp_extract(entity, r"@(.*)$", 1)
-    email = F.concat(_like(F.regexp_extract(entity, r"^([^@]*)@", 1), key), F.lit("@"),
+    email = F.concat(_like(F.concat(F.regexp_extract(entity, r"^([^@]*)@", 1), F.lit("a" * more)), key), F.lit("@"),
                      F.when(host.rlike(r"(^|\.)example\.(com|org|net)$"), host).otherwise("example.org"))
     ip = F.array_join(F.transform(F.split(entity, r"\."), lambda p, i: (
         F.when(i == 0, 1 + _draw(key, i, F.lit(222))).otherwise(_draw(key, i, F.lit(255))).cast("string"))), ".")
@@ -87,7 +111,7 @@ def _surrogate(entity: Column, kind: Column, key: Column) -> Column:
     given = lambda script: F.when(title.rlike(f"^{MALE}$"), first(script, "m")).otherwise(first(script, "f"))
     rest = F.substring(entity, F.length(title) + 2, F.length(entity))
     # The family name: one capital and small letters of the same script and length, five at least.
-    family = _like(F.rpad(F.regexp_extract(rest, r"(\S+)$", 1), F.greatest(F.length(F.regexp_extract(rest, r"(\S+)$", 1)), F.lit(5)),
+    family = _like(F.rpad(F.regexp_extract(rest, r"(\S+)$", 1), F.greatest(F.length(F.regexp_extract(rest, r"(\S+)$", 1)), F.lit(5)) + more,
                           F.when(rest.rlike(r"\p{IsCyrillic}"), "а").otherwise("a")), key)
     name = F.concat_ws(" ", title, F.when(rest.rlike(r"\p{IsCyrillic}"), given("cyrillic")).otherwise(given("latin")), family)
     return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone).when(kind == "name", name).otherwise(card)
@@ -104,7 +128,7 @@ def surrogates(entities: DataFrame, secret: str) -> DataFrame:
     for draw in range(MAX_DRAWS):
         key = F.sha2(F.concat_ws("\x01", F.lit(secret), F.lit(str(draw)), "kind", "entity"), 256)
         drawn = written(open_ones.withColumn("key", key).withColumn(
-            "surrogate", _surrogate(F.col("entity"), F.col("kind"), F.col("key"))).drop("key"), "surrogates-drawn")
+            "surrogate", _surrogate(F.col("entity"), F.col("kind"), F.col("key"), GROWTH * draw)).drop("key"), "surrogates-drawn")
         first = drawn.groupBy("surrogate").agg(F.min("entity").alias("entity"))
         free = first.join(entities.select(F.col("entity").alias("surrogate")), "surrogate", "left_anti")
         if done is not None:
