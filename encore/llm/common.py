@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +25,36 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the cluster's shared folder that nothing else uses."""
+    return f"{shared_root(spark)}/encore/llm/{name}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the cluster's shared folder and read it back.
 
     Cuts the lineage: later steps read files that survive a lost executor
     instead of computing the input again. Every call writes to a new folder.
     """
-    path = f"{shared_root(df.sparkSession)}/encore/llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def short_batches(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text; a longer text comes alone.
+
+    Words and ids take far more memory as Python objects than the text does in Arrow.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first, done = 0, 0
+        while first < batch.num_rows:
+            stop = max(first + 1, int(np.searchsorted(ends, done + size, side="right")))
+            yield batch.slice(first, stop - first)
+            first, done = stop, int(ends[stop - 1])
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow, written table for broadcast if it has at most ``limit`` rows."""
     return F.broadcast(df) if df.count() <= limit else df
