@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -137,8 +137,8 @@ def find_runs(texts: list[list], times: int = TIMES, min_words: int = MIN_WORDS)
     """(start, length, period) of all runs of each text, a list of words, by start and period."""
     sizes = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(sizes + 1) - sizes  # texts stand between separators, all different
-    known: dict = {}
-    words = np.fromiter((known.setdefault(w, len(known)) for w in chain.from_iterable(texts)), np.int64, sizes.sum())
+    known = dict(zip(dict.fromkeys(chain.from_iterable(texts)), count()))
+    words = np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
     codes = np.empty(len(words) + len(texts) + 1, np.int64)
     is_word = np.ones(len(codes), bool)
     is_word[np.concatenate(([0], starts + sizes))] = False
