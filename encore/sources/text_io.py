@@ -27,12 +27,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _scan_delimited(spark: SparkSession, path: str, delimiter: str, fields) -> DataFrame:
     """Split each line at every delimiter and type the leading fields.
 
+    A line with fewer fields fails the query, with the line in the message.
     Text fields keep their exact text ('' included). An empty numeric field
     is null; a malformed number fails the query at its cast (ANSI mode), as a
     plain delimited file offers no way to tell bad data from a bad reader.
     Use the line parsers in :mod:`encore.sources.lines` to quarantine instead.
     """
     parts = F.split(F.col("value"), delimiter, -1)
+    short = F.format_string(f"expected {len(fields)} fields but found %d in the line: %s", F.size(parts), F.left("value", F.lit(200)))
+    parts = F.when(F.size(parts) >= len(fields), parts).otherwise(F.raise_error(short))
     cols = []
     for i, (name, dtype) in enumerate(fields):
         raw = F.get(parts, i)

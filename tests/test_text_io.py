@@ -1,5 +1,7 @@
 """Delimited text scans and sinks round-trip exactly."""
 
+import pytest
+
 from encore.operators import catalog as cat
 from encore.plans import similar_users_job
 from encore.sources import text_io
@@ -23,6 +25,14 @@ def test_scan_albums_and_artists(spark, scratch_dir):
     assert sorted(tuple(r) for r in ar.collect()) == sorted(ARTIST_ROWS)
 
 
+@pytest.mark.parametrize("scan, line", [
+    (text_io.scan_albums_csv, "1,2,t"), (text_io.scan_artists_csv, "1,a"), (text_io.scan_posts_tsv, "a post without a tab")])
+def test_a_short_line_fails_with_its_text(spark, scratch_dir, scan, line):
+    _write_text(f"{scratch_dir}/short", [line])
+    with pytest.raises(Exception, match=f"fields but found . in the line: {line}"):
+        scan(spark, f"{scratch_dir}/short").collect()
+
+
 def test_rows_tsv_round_trip_keeps_empty_quotes_and_unicode(spark, scratch_dir):
     df = spark.createDataFrame(
         [("", 1), ('"q"', 2), ("Åland Islands ", 3), (None, 4)], "name string, n bigint"
