@@ -105,6 +105,18 @@ def similar_users_all(
     return spark.read.parquet(out)
 
 
+def similar_users_normalised(spark: SparkSession, root: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Write every user's top k by overlap as a share of the smaller user's words; return the table read back."""
+    out = out_dir or job_path(spark, "similar_users_normalised", root, k)
+    all_pairs.similar_users_normalised(_posts(spark, root), k).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def recommender_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How often users' later posts are matched to their own earlier ones, under three ways of scoring."""
+    return all_pairs.recommender_backtest(_posts(spark, root))
+
+
 def approx_similar_users_all(
     spark: SparkSession, root: str, k: int = 10, sample_rate: float = 0.1,
     out_dir: str | None = None,
@@ -204,6 +216,38 @@ FROM ({_WS_TOKENS}) GROUP BY term ORDER BY n DESC, term LIMIT 100
 
 POSTS_DEDUP_SQL = "SELECT DISTINCT post_id, user_name, text, posted_at, ingested_at FROM posts"
 
+SIMILAR_USERS_NORMALISED_SQL = f"""
+WITH c AS (SELECT user_name, term, count(*) AS n FROM ({_SPACE_TOKENS}) GROUP BY user_name, term),
+     t AS (SELECT user_name, sum(n) AS total FROM c GROUP BY user_name),
+     s AS (SELECT a.user_name, b.user_name AS other_user, sum(least(a.n, b.n)) AS overlap
+           FROM c a JOIN c b ON a.term = b.term AND a.user_name <> b.user_name
+           GROUP BY a.user_name, b.user_name),
+     p AS (SELECT s.*, CAST(overlap AS DOUBLE) / least(x.total, y.total) AS score
+           FROM s JOIN t x ON x.user_name = s.user_name JOIN t y ON y.user_name = s.other_user)
+SELECT user_name, CAST(rank AS INTEGER) AS rank, other_user, CAST(overlap AS BIGINT) AS overlap, score
+FROM (SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY score DESC, overlap DESC, other_user) AS rank FROM p)
+WHERE rank <= 10
+"""
+
+RECOMMENDER_BACKTEST_SQL = """
+WITH p AS (
+  SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY posted_at, post_id) AS r, count(*) OVER (PARTITION BY user_name) AS c
+  FROM (SELECT DISTINCT post_id, user_name, text, posted_at FROM posts WHERE text IS NOT NULL)),
+t AS (SELECT user_name, r > c // 2 AS later, unnest(string_split(text, ' ')) AS term FROM p WHERE c > 1),
+n AS (SELECT user_name, later, term, count(*) AS n FROM t GROUP BY ALL),
+total AS (SELECT user_name, later, sum(n) AS n FROM n GROUP BY ALL),
+s AS (SELECT a.user_name, b.user_name AS other, sum(least(a.n, b.n)) AS overlap
+      FROM n a JOIN n b ON a.term = b.term AND a.later AND NOT b.later GROUP BY ALL),
+v AS (SELECT s.*, unnest(['overlap', 'smaller', 'larger']) AS scoring,
+             unnest([overlap::DOUBLE, overlap::DOUBLE / least(x.n, y.n), overlap::DOUBLE / greatest(x.n, y.n)]) AS score
+      FROM s JOIN total x ON x.user_name = s.user_name AND x.later JOIN total y ON y.user_name = other AND NOT y.later),
+k AS (SELECT *, row_number() OVER (PARTITION BY scoring, user_name ORDER BY score DESC, overlap DESC, other) AS rank FROM v),
+u AS (SELECT DISTINCT user_name, unnest(['overlap', 'smaller', 'larger']) AS scoring FROM p WHERE c > 1)
+SELECT scoring, count(*) AS n_users, count(*) FILTER (rank = 1) AS n_first, count(*) FILTER (rank <= 10) AS n_top_10,
+       avg(coalesce(1.0::DOUBLE / rank, 0)) AS mean_reciprocal_rank
+FROM u LEFT JOIN (SELECT * FROM k WHERE other = user_name) USING (scoring, user_name) GROUP BY scoring
+"""
+
 SIMILAR_USERS_ALL_SQL = f"""
 WITH c AS (SELECT user_name, term, count(*) AS n FROM ({_SPACE_TOKENS}) GROUP BY user_name, term),
      s AS (SELECT a.user_name, b.user_name AS other_user, sum(least(a.n, b.n)) AS score

@@ -5,6 +5,7 @@ from itertools import permutations
 
 import pytest
 
+from encore.functions import kernels
 from encore.operators import all_pairs, similarity as sim, terms
 from tests.fixtures import POST_TEXTS, posts
 
@@ -92,6 +93,40 @@ def test_similar_users_all_matches_brute_force(p, n_blocks):
     assert sorted(got) == sorted(expected)
 
 
+@pytest.mark.parametrize("tile", [1, 2, 256])
+def test_normalised_scores_rank_by_share_of_the_smaller_user(p, tile, monkeypatch):
+    monkeypatch.setattr(kernels, "TILE_USERS", tile)
+    counts = brute_counts("space")
+    total = {x: sum(c.values()) for x, c in counts.items()}
+    expected = []
+    for x in counts:
+        scored = [(y, s, s / min(total[x], total[y])) for y in counts if y != x and (s := brute_score(counts[x], counts[y]))]
+        expected += [(x, i, *s) for i, s in enumerate(sorted(scored, key=lambda s: (-s[2], -s[1], s[0]))[:3], 1)]
+    for n_blocks in (1, 3):
+        got = rows(all_pairs.similar_users_normalised(p, k=3, n_blocks=n_blocks))
+        assert sorted(got) == sorted(expected)
+        assert all(0 < r[4] <= 1 for r in got) and len(got) > 10
+
+
+def test_backtest_finds_the_place_of_each_users_own_words(spark):
+    # Made-up posts, one a minute: the earlier half of each user comes first.
+    df = posts(spark, [
+        ("ann", "a b c"), ("ann", None), ("ann", "a b z"),  # shares 2 of 3 words with herself
+        ("bob", "a b z"), ("bob", "q"), ("bob", "c"),  # later half: q c, nothing of his own earlier half
+        ("cat", "k"), ("cat", "k"), ("dan", "a b z k"), ("solo", "a b z")])
+    got = {r["scoring"]: tuple(r)[1:] for r in all_pairs.recommender_backtest(df, n_blocks=2).collect()}
+    # bob's earlier post "a b z" beats ann's own; cat is found at once; dan and solo have one post.
+    expected = (3, 1, 2, pytest.approx((1 / 2 + 0 + 1) / 3))
+    assert got == {"overlap": expected, "smaller": expected, "larger": expected}
+    empty = all_pairs.recommender_backtest(df.where("false"), n_blocks=1).collect()
+    assert sorted(map(tuple, empty)) == [(s, 0, 0, 0, None) for s in ("larger", "overlap", "smaller")]
+
+
+def test_blocks_follow_tasks_and_rows_not_users():
+    assert all_pairs.choose_blocks(10**8, 10**6, 100) == all_pairs.choose_blocks(10**5, 10**6, 100) == 29
+    assert all_pairs.choose_blocks(10, 10, 100) == 1 and all_pairs.choose_blocks(10, 10**9, 8) == 500
+
+
 def test_similar_users_all_rows_equal_single_user_query(p):
     table = rows(all_pairs.similar_users_all(p, k=10))
     for user in {r[0] for r in table}:
