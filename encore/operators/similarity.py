@@ -138,6 +138,20 @@ def similar_users(posts: DataFrame, user: str, k: int = 10, split: str = "space"
     )
 
 
+def top_overlaps(counts: DataFrame, user: str, k: int = 10) -> DataFrame:
+    """Top k users by overlap with ``user``, from a stored (user_name, term, n) table.
+
+    Spark broadcasts the user's own words when they are few, and splits very
+    common words when it joins by a shuffle.
+    """
+    is_user = F.col("user_name") == F.lit(user)
+    mine = counts.where(is_user).select("term", F.col("n").alias("n_target"))
+    return (
+        counts.where(~is_user).join(mine, "term").groupBy("user_name").agg(F.sum(F.least("n", "n_target")).alias("score"))
+        .orderBy(F.desc("score"), F.asc("user_name")).limit(check_k(k))
+    )
+
+
 def similar_users_with_zeros(posts: DataFrame, user: str, k: int = 10) -> DataFrame:
     """Top k among all other users on white-space tokens, zero scores included.
 

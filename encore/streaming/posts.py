@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from encore.config import job_path
 from encore.functions.text import space_tokens
 from encore.operators.params import check_k
+from encore.operators.similarity import top_overlaps
 from encore.streaming import common
-from encore.streaming.catalog import _trigger
 
 LATENESS = "31 days"
 
@@ -48,31 +48,26 @@ def start_post_ingest(posts: DataFrame, state_dir: str, **trigger):
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{state_dir}/_checkpoints/posts")
-        .trigger(**_trigger(trigger.get("available_now", True), trigger.get("processing_time")))
+        .trigger(**common.trigger(**trigger))
         .start(f"{state_dir}/posts")
     )
     return [out]
 
 
-def _start_keyed_counts(agg: DataFrame, state_dir: str, keys: list[str], on_batch=None, **trigger):
-    """Run a streaming aggregation in update mode into the keyed log ``<state_dir>/counts``."""
-    log = f"{state_dir}/counts"
-    common.start_log(agg.sparkSession, log, agg.schema)
-    values = [c for c in agg.columns if c not in keys]
+def start_counts(counts: DataFrame, keys: list[str], state_dir: str, reports=None, **trigger):
+    """Publish a streaming aggregation as a table below ``<state_dir>/published`` after every batch.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = common.append_log(batch, log, batch_id, keys, values)
-        if changed and on_batch is not None:
-            on_batch(batch, batch_id)
-
-    q = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(apply)
+    ``reports`` are derived from the table and published with it, see
+    :func:`encore.streaming.common.publish_batch`.
+    """
+    query = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _: common.publish_batch(batch, f"{state_dir}/published", keys, reports=reports))
         .option("checkpointLocation", f"{state_dir}/_checkpoints/counts")
-        .trigger(**_trigger(trigger.get("available_now", True), trigger.get("processing_time")))
+        .trigger(**common.trigger(**trigger))
         .start()
     )
-    return [q]
+    return [query]
 
 
 def term_count_stream(posts: DataFrame) -> DataFrame:
@@ -89,101 +84,11 @@ TERM_KEYS = ["user_name", "term"]
 HOUR_KEYS = ["user_name", "window_start"]
 
 
-def current_counts(spark: SparkSession, state_dir: str, through: int | None = None) -> DataFrame:
-    """(user_name, term, n) over the batches written so far (or through batch ``through``)."""
-    before = None if through is None else through + 1
-    return common.log_rows(spark, f"{state_dir}/counts", TERM_KEYS, ["n"], before)
-
-
-def current_hours(spark: SparkSession, state_dir: str) -> DataFrame:
-    return common.log_rows(spark, f"{state_dir}/counts", HOUR_KEYS, ["n_posts"])
-
-
-def _score_deltas(spark: SparkSession, state_dir: str, user: str, batch_id: int) -> DataFrame:
-    """(user_name, d): change of each affected user's score caused by one batch.
-
-    The batch's own output holds the new count of every (user, term) it
-    touched; any other count is unchanged. Affected pairs are the touched
-    pairs and, for each term whose count changed for the target, every other
-    user of that term. For each, the contribution min(n_target(w), n_y(w)) is
-    taken after and before the batch. All lookups of earlier counts are
-    semi-joins or pushed filters on the counts log, so no batch aggregates the
-    whole history.
-    """
-    log = f"{state_dir}/counts"
-    changed = common.batch_changes(spark, log, batch_id)
-    is_target = F.col("user_name") == F.lit(user)
-    if batch_id == 0:
-        # Nothing was counted before the first batch: its output is the whole table.
-        target = changed.where(is_target).select("term", F.col("n").alias("t1"))
-        return (
-            changed.where(~is_target)
-            .join(target, "term")
-            .groupBy("user_name")
-            .agg(F.sum(F.least("n", "t1")).alias("d"))
-        )
-    before = common.log_rows(spark, log, TERM_KEYS, ["n"], before=batch_id)
-    changed_keys = changed.select(*TERM_KEYS)
-
-    target_changed = changed.where(is_target).select("term", F.col("n").alias("t_new"))
-    target_before = before.where(is_target).select("term", F.col("n").alias("t0"))
-    target = target_before.join(target_changed, "term", "full").select(
-        "term", "t0", F.coalesce("t_new", "t0").alias("t1")
-    )
-    touched = (
-        changed.where(~is_target)
-        .select(*TERM_KEYS, F.col("n").alias("y1"))
-        .join(
-            before.join(changed_keys, TERM_KEYS, "left_semi").select(*TERM_KEYS, F.col("n").alias("y0")),
-            TERM_KEYS,
-            "left",
-        )
-    )
-    untouched = (
-        before.where(~is_target)
-        .join(target_changed.select("term"), "term", "left_semi")
-        .join(changed_keys, TERM_KEYS, "left_anti")
-        .select(*TERM_KEYS, F.col("n").alias("y1"), F.col("n").alias("y0"))
-    )
-    zero = F.lit(0).cast("bigint")
-
-    def c(name):
-        return F.coalesce(F.col(name), zero)
-
-    return (
-        touched.unionByName(untouched)
-        .join(target, "term", "left")
-        .groupBy("user_name")
-        .agg(F.sum(F.least(c("t1"), c("y1")) - F.least(c("t0"), c("y0"))).alias("d"))
-    )
-
-
 def start_similar_users(posts: DataFrame, user: str, k: int, state_dir: str, **trigger):
-    """Keep the word counts, every user's score against ``user`` and the top k current.
-
-    Scores live in their own keyed log and change by per-batch deltas
-    (:func:`_score_deltas`); after each batch the top k of the current scores
-    is written under ``recommendations/batch=<id>``.
-    """
+    """Keep the word counts and, with them, the k users most similar to ``user`` current."""
     check_k(k)
-    spark = posts.sparkSession
-    recs_dir = f"{state_dir}/recommendations"
-    scores_log = f"{state_dir}/scores"
-    common.seed_folder(spark, recs_dir, "user_name string, score bigint")
-    common.start_log(spark, scores_log, "user_name string, score bigint")
-
-    def on_batch(_: DataFrame, batch_id: int) -> None:
-        deltas = _score_deltas(spark, state_dir, user, batch_id)
-        old = common.log_rows(spark, scores_log, ["user_name"], ["score"], before=batch_id)
-        new = deltas.join(old, "user_name", "left").select(
-            "user_name", (F.coalesce("score", F.lit(0).cast("bigint")) + F.col("d")).alias("score")
-        )
-        common.append_log(new, scores_log, batch_id, ["user_name"], ["score"])
-        current = common.log_rows(spark, scores_log, ["user_name"], ["score"], before=batch_id + 1)
-        top = current.where(F.col("score") > 0).orderBy(F.desc("score"), F.asc("user_name")).limit(k)
-        common.write_batch(top, recs_dir, batch_id)
-
-    return _start_keyed_counts(term_count_stream(posts), state_dir, TERM_KEYS, on_batch, **trigger)
+    recommend = lambda counts: top_overlaps(counts, user, k)
+    return start_counts(term_count_stream(posts), TERM_KEYS, state_dir, {"recommendations": recommend}, **trigger)
 
 
 def hourly_counts_stream(posts: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -219,8 +124,8 @@ def stream_user_term_counts(spark: SparkSession, root: str, out_dir: str | None
     """Per-user single-space word counts kept current while posts stream in."""
     state = out_dir or job_path(spark, "stream_user_term_counts", root, common.table_version(spark, root, "posts"))
     stream = common.table_stream(spark, root, "posts")
-    common.run(_start_keyed_counts(term_count_stream(stream), state, TERM_KEYS))
-    return current_counts(spark, state)
+    common.run(start_counts(term_count_stream(stream), TERM_KEYS, state))
+    return common.latest(spark, f"{state}/published")
 
 
 def stream_similar_users(
@@ -229,12 +134,7 @@ def stream_similar_users(
     """``user``'s top k recommendations kept current while posts stream in."""
     state = out_dir or job_path(spark, "stream_similar_users", root, common.table_version(spark, root, "posts"), user, k)
     common.run(start_similar_users(common.table_stream(spark, root, "posts"), user, k, state))
-    folder = f"{state}/recommendations"
-    return (
-        common.read_batches(spark, folder)
-        .where(F.col(common.BATCH) == common.last_batch_id(spark, folder))
-        .select("user_name", "score")
-    )
+    return common.latest(spark, f"{state}/published", "recommendations").orderBy(F.desc("score"), F.asc("user_name"))
 
 
 def stream_posts_per_user_hour(
@@ -243,8 +143,8 @@ def stream_posts_per_user_hour(
     """Hourly post counts per user by posting time, late posts included."""
     state = out_dir or job_path(spark, "stream_posts_per_user_hour", root, common.table_version(spark, root, "posts"))
     stream = common.table_stream(spark, root, "posts")
-    common.run(_start_keyed_counts(hourly_counts_stream(stream), state, HOUR_KEYS))
-    return current_hours(spark, state)
+    common.run(start_counts(hourly_counts_stream(stream), HOUR_KEYS, state))
+    return common.latest(spark, f"{state}/published")
 
 
 # Reference SQL (DuckDB) for the hourly counts.

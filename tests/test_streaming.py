@@ -40,12 +40,6 @@ def _run_in_two_stops(spark, src, chunks, start_fn):
     common.run(start_fn())
 
 
-@pytest.fixture(autouse=True)
-def compact_often(monkeypatch):
-    """Compact the change logs every other batch so that snapshots are exercised."""
-    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
-
-
 @pytest.mark.parametrize("kind", ["albums", "artists"])
 def test_catalog_upsert_stream_restarts(spark, data_dir, scratch_dir, kind):
     root = f"{data_dir}/sf0.01"
@@ -55,28 +49,23 @@ def test_catalog_upsert_stream_restarts(spark, data_dir, scratch_dir, kind):
     chunks = _chunks(lines, 6)[::-1]
     src, state = f"{scratch_dir}/src", f"{scratch_dir}/state"
     schema = spark.read.parquet(f"{root}/{line_table}.parquet").schema
-    spec = sc.SALES_BY_GENRE if kind == "albums" else sc.ARTISTS_BY_COUNTRY
+    report = cat.sales_per_genre if kind == "albums" else cat.artists_per_country
     base = read_table(spark, root, kind)
 
     def start():
         stream = common.file_stream(spark, src, schema, max_files_per_trigger=1)
-        return sc.start_totals(stream, base, kind, spec, state)
+        return sc.start_upsert(stream, base, kind, state, {"totals": report})
 
     _run_in_two_stops(spark, src, chunks, start)
     parse = L.album_ingest if kind == "albums" else L.artist_ingest
     merge = album_upsert if kind == "albums" else artist_upsert
     good, bad = parse(read_table(spark, root, line_table))
     expected = merge(base, good)
-    assert _sorted(sc.current_table(spark, base, kind, state)) == _sorted(expected)
+    assert _sorted(common.latest(spark, f"{state}/published")) == _sorted(expected)
     quarantined = spark.read.parquet(f"{state}/quarantine").drop("batch")
     assert spark.read.parquet(f"{state}/quarantine").count() >= bad.count()
     assert _sorted(quarantined.dropDuplicates()) == _sorted(bad.dropDuplicates())
-    totals = sc.latest_totals(spark, state)
-    if kind == "albums":
-        got, want = sc.sales_from_totals(totals), cat.sales_per_genre(expected)
-    else:
-        got, want = sc.countries_from_totals(totals), cat.artists_per_country(expected)
-    assert _sorted(got) == _sorted(want)
+    assert _sorted(common.latest(spark, f"{state}/published", "totals")) == _sorted(report(expected))
 
 
 def test_post_streams_restart_and_skip_copies(spark, data_dir, scratch_dir):
@@ -98,23 +87,19 @@ def test_post_streams_restart_and_skip_copies(spark, data_dir, scratch_dir):
     def start():
         return (
             sp.start_post_ingest(stream(), ingest_state)
-            + sp._start_keyed_counts(sp.term_count_stream(stream()), counts_state, sp.TERM_KEYS)
+            + sp.start_counts(sp.term_count_stream(stream()), sp.TERM_KEYS, counts_state)
             + sp.start_similar_users(stream(), "loopcast_daily", 10, recs_state)
-            + sp._start_keyed_counts(sp.hourly_counts_stream(stream()), hour_state, sp.HOUR_KEYS)
+            + sp.start_counts(sp.hourly_counts_stream(stream()), sp.HOUR_KEYS, hour_state)
         )
 
     _run_in_two_stops(spark, src, chunks, start)
-    assert common._latest_snapshot(spark, f"{counts_state}/counts", None) >= 1
     ingested = spark.read.parquet(f"{ingest_state}/posts")
     assert ingested.count() == base.select("post_id").distinct().count()
     assert _sorted(ingested) == _sorted(base.dropDuplicates(["post_id"]))
-    assert _sorted(sp.current_counts(spark, counts_state)) == _sorted(sim.term_counts(base, "space"))
-    folder = f"{recs_state}/recommendations"
-    recs = common.read_batches(spark, folder).where(
-        f"batch = {common.last_batch_id(spark, folder)}"
-    ).select("user_name", "score")
+    assert _sorted(common.latest(spark, f"{counts_state}/published")) == _sorted(sim.term_counts(base, "space"))
+    recs = common.latest(spark, f"{recs_state}/published", "recommendations")
     assert _sorted(recs) == _sorted(sim.similar_users(base, "loopcast_daily", 10))
-    hours = sp.current_hours(spark, hour_state)
+    hours = common.latest(spark, f"{hour_state}/published")
     from pyspark.sql import functions as F
 
     want = base.groupBy("user_name", F.date_trunc("hour", "posted_at").alias("window_start")).agg(
@@ -123,6 +108,19 @@ def test_post_streams_restart_and_skip_copies(spark, data_dir, scratch_dir):
     assert _sorted(hours) == _sorted(want)
 
 
+def test_merging_a_batch_again_changes_nothing(spark, scratch_dir):
+    start = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    batch = spark.createDataFrame([(2, "c"), (3, None)], "id long, v string")
+    with pytest.raises(ValueError, match="no batch"):
+        common.latest(spark, scratch_dir)
+    for _ in range(2):  # a failed batch runs again after a restart
+        common.publish_batch(batch, scratch_dir, ["id"], start, {"n": lambda t: t.groupBy().count()})
+        assert _sorted(common.latest(spark, scratch_dir)) == [(1, "a"), (2, "c"), (3, None)]
+        assert common.latest(spark, scratch_dir, "n").first()[0] == 3
+    common.publish_batch(batch.where("false"), scratch_dir, ["id"], start)
+    assert common.latest(spark, scratch_dir).count() == 3
+
+
 def test_post_stream_reads_folders_replaced_files_and_any_order(spark, data_dir, scratch_dir):
     posts = pq.read_table(f"{data_dir}/sf0.001/posts.parquet")
     posts = posts.take(pc.sort_indices(posts, [("ingested_at", "descending")]))
