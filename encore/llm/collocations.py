@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,10 +42,12 @@ _PLAIN = bytes.maketrans(
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def split_words(texts: list[str | None]) -> list[bytes]:
-    """Words of all texts in lower case, with a break after each piece of a text."""
-    joined = b"\n".join((t or "").encode() for t in texts)
-    return joined.translate(_PLAIN).replace(_BREAK, b" " + _BREAK + b" ").split()
+def numbered_words(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
+    """Distinct words in lower case, and the number of each word of all texts. Number 0 is a break between pieces."""
+    joined = b"\n".join([b"", *((t or "").encode() for t in texts)])
+    spaced = joined.translate(_PLAIN).replace(_BREAK, b" " + _BREAK + b" ").strip()
+    words = pc.ascii_split_whitespace(pa.array([spaced], pa.binary()).view(pa.string())).flatten().dictionary_encode()
+    return words.dictionary.view(pa.binary()).to_pylist(), words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def _word_hashes(lang: str, words: list[bytes]) -> np.ndarray:
@@ -85,6 +87,10 @@ def _has(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def _same(codes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first place of each distinct phrase that starts at the places ``at``, and how often it does."""
+    if size == 1:
+        n, first = np.bincount(codes[at]), np.zeros(int(codes.max()) + 1, np.int64)
+        first[codes[at[::-1]]] = at[::-1]
+        return first[np.flatnonzero(n)], n[n > 0]
     key = codes[at]
     for t in range(1, size):
         _, key = np.unique(key, return_inverse=True)
@@ -118,9 +124,7 @@ def _count(docs: DataFrame, sizes: range, frequent=None, near=None, pairs=None)
         return reduce(np.logical_and, (good[t: t + n] for t in range(size)), first | last)
 
     def phrases(lang: str, texts: list[str | None]) -> Iterator[pa.RecordBatch]:
-        tokens = split_words(texts)
-        known = dict(zip(dict.fromkeys([_BREAK, *tokens]), count()))
-        codes, words = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens)), list(known)
+        words, codes = numbered_words(texts)
         hashes = None if frequent is None else _word_hashes(lang, words)
         for size in sizes:
             ok = chosen(codes, hashes, size)
@@ -195,9 +199,10 @@ def mine_collocations(
         .withColumn("limit", F.coalesce("limit", "most")), "phrase-limits")
     all_frequent, settled = _bit_set(frequent), []
     while langs.count():
+        some = docs.join(small_side(langs), "lang", "left_semi")
         near = _bit_set(frequent.join(small_side(langs), "lang").where("n <= limit"))
-        pairs = written(_count(docs, range(2, 3), all_frequent, near).where(F.col("n") >= min_count), "pair-counts")
-        longer = written(_count(docs, range(3, max_words + 1), all_frequent, near, _bit_set(pairs)).where(
+        pairs = written(_count(some, range(2, 3), all_frequent, near).where(F.col("n") >= min_count), "pair-counts")
+        longer = written(_count(some, range(3, max_words + 1), all_frequent, near, _bit_set(pairs)).where(
             F.col("n") >= min_count), "phrase-counts") if max_words > 2 else pairs.where("false")
         counts = reduce(DataFrame.unionByName, [frequent, pairs, longer])
         order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
