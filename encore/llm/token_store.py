@@ -15,10 +15,11 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +28,13 @@ from encore.llm.common import documents, new_folder, short_batches
 SHARD_TOKENS = 1 << 19
 END = 0
 _SEGMENT_CHARS = 4 << 20
-_MEMO_BYTES = 128 << 20
-# A tokenizer starts afresh at white space after another character. The separators
-# U+001C-001F are white space to Python only.
-_STRETCH = re.compile(r"\s*\S+|\s+")
-_STRETCH_CONTROLS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_CONTROLS = re.compile(r"[\x1c-\x1f]")
+_MEMO_BYTES = 256 << 20
+# A tokenizer starts afresh at a space before another character, and at white space after one.
+# The separators U+001C-001F are white space to Python only.
+_STRETCHES = re.compile(r"(?= [\S\x1c-\x1f])")
+_ODD_SPACE = re.compile(r" [^\S\x00- ]")
 _CUT = re.compile(r"(?<=[\S\x1c-\x1f])[^\S\x1c-\x1f]")
+_MARK = b"\xff"  # occurs in no UTF-8 text
 _loaded: dict[str, "Encoder"] = {}
 
 
@@ -134,6 +135,18 @@ class WaveletMatrix:
         return at
 
 
+def _marked(text: str) -> bytes:
+    """The text with a mark at each place where a tokenizer starts afresh before a space."""
+    if _ODD_SPACE.search(text):
+        return _MARK.join(part.encode() for part in _STRETCHES.split(text))
+    data = text.encode().replace(b" ", _MARK + b" ")
+    for space in b"\t\n\x0b\x0c\r":
+        data = data.replace(b"\xff %c" % space, b" %c" % space)
+    while b"\xff \xff" in data:  # only the last of several spaces keeps its mark
+        data = data.replace(b"\xff \xff", b" \xff")
+    return data.removesuffix(b"\xff ") + b" " * data.endswith(b"\xff ")
+
+
 class Encoder:
     """Token ids by a tokenizer file of the ``tokenizers`` library; text is never read as a special token."""
 
@@ -156,27 +169,30 @@ class Encoder:
 
     def _forget(self) -> None:
         """Start with an empty memory of stretches: their number, first id and number of ids."""
-        self.memo: dict[str, int] = {}
+        self.memo: dict[bytes, int] = {}
         self.flat, self.sizes, self.room = np.zeros(0, self.kind), np.zeros(0, np.int64), _MEMO_BYTES
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of each. A repeated stretch of text is encoded once."""
         if self.room < 0:
             self._forget()
-        found = [(_STRETCH_CONTROLS if _CONTROLS.search(t) else _STRETCH).findall(t) for t in texts]
-        flat = list(chain.from_iterable(found))
-        new = list(set(flat).difference(self.memo))
-        self.memo.update(zip(new, range(len(self.memo), len(self.memo) + len(new))))
+        found = pc.split_pattern(pa.array(map(_marked, texts), pa.binary()), pattern=_MARK)
+        coded = found.flatten().dictionary_encode()
+        stretches = coded.dictionary.to_pylist()
+        new = [w for w in stretches if w not in self.memo]
+        self.memo.update(zip(new, count(len(self.memo))))
         for i in range(0, len(new), 4096):
-            ids = [e.ids for e in self.model.encode_batch_fast(new[i: i + 4096], add_special_tokens=False)]
+            some = [w.decode() for w in new[i: i + 4096]]
+            ids = [e.ids for e in self.model.encode_batch_fast(some, add_special_tokens=False)]
             self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))))
             self.flat = np.concatenate((self.flat, np.fromiter(chain.from_iterable(ids), self.kind)))
         self.room -= sum(map(len, new)) * 4 + len(new) * 200
-        code = np.fromiter(map(self.memo.__getitem__, flat), np.int64, len(flat))
+        known = np.fromiter(map(self.memo.__getitem__, stretches), np.int64, len(stretches))
+        code = known[coded.indices.to_numpy(zero_copy_only=False)]
         n = self.sizes[code]
         ends = np.concatenate(([0], np.cumsum(n)))
         shift = (np.cumsum(self.sizes) - self.sizes)[code] - ends[:-1]
-        stops = np.cumsum([len(stretches) for stretches in found])
+        stops = np.asarray(found.offsets)[1:]
         return self.flat[np.repeat(shift, n) + np.arange(ends[-1])], np.diff(ends[stops], prepend=0)
 
     def encode_long(self, text: str) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Wavelet matrices against plain arrays, and stored ids against the tokenizer."""
 
+import random
 import zlib
 
 import numpy as np
@@ -56,3 +57,11 @@ def test_long_texts_are_encoded_in_segments(monkeypatch):
 def test_an_empty_table_has_no_shards(spark, scratch_dir):
     shards = store.write_shards(table(spark, []), f"{scratch_dir}/none")
     assert store.read_documents(shards).count() == 0
+
+
+def test_stretches_around_all_kinds_of_space_encode_like_the_whole():
+    encoder, rng = store.Encoder(open(store.default_model(), encoding="utf-8").read()), random.Random(4)
+    texts = ["".join(rng.choice("ab'1.   \t\n\r\x0b\x1c\x85\xa0 　é") for _ in range(rng.randrange(14))) for _ in range(4000)]
+    flat, n = encoder.encode(texts)
+    expected = [e.ids for e in encoder.model.encode_batch(texts, add_special_tokens=False)]
+    assert n.tolist() == [len(ids) for ids in expected] and flat.tolist() == [i for ids in expected for i in ids]
