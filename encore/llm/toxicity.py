@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import documents, fit_in_task
+from encore.llm.common import documents, fit_in_task, short_batches
 
 # Labelled documents of either class that are fitted at most.
 SAMPLE_DOCS = 1_000
@@ -238,9 +238,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in short_batches(batches):
             texts = [t.as_py() or "" for t in batch.column(1)]
             tagged, lengths = model.tag([_WORD.findall(t) for t in texts])
             spans, first = [], 0
@@ -276,7 +274,17 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("score") >= THRESHOLD, 1).otherwise(0).alias("predicted"), "spans")
 
 
-def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more."""
-    toxic = score(docs, learn(docs, labels)).where(F.col("score") >= threshold)
-    return docs.join(toxic.select(F.col("doc_id").alias("_toxic")).distinct(), F.col("doc_id") == F.col("_toxic"), "left_anti")
+def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more.
+
+    Every row is judged by its own text, with or without an id, and nothing is
+    shuffled. Null and empty texts score like texts without toxic words.
+    """
+    model, at = learn(docs, labels), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in short_batches(batches, at):
+            tagged, lengths = model.tag([_WORD.findall(t.as_py() or "") for t in batch.column(at)])
+            yield batch.filter(pa.array(model.document_scores(tagged, lengths) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
