@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from encore.llm.common import documents, small_side, written
 
 SALTS = 64
+# A text on more rows than this is dealt out over all shares, others stay in one.
+HEAVY_ROWS = 1_000
 
 
 def exact_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS,
+    heavy_rows: int = HEAVY_ROWS,
 ) -> DataFrame:
     """One row per input row: id, keep_id, group_size, kept and the text's SHA-256.
 
@@ -32,19 +35,24 @@ def exact_groups(
     ).withColumn("digest", F.unhex(F.sha2("content", 256)))
     light = rows.select("doc_id", "digest")
     repeated = small_side(written(
-        light.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest"),
+        light.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        .select("digest", (F.col("n") > heavy_rows).alias("heavy")),
         "repeated-digests",
     ))
 
-    suspects = rows.join(repeated, "digest")
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(salts))
+    share = F.when(F.col("heavy"), F.pmod(F.xxhash64("doc_id"), F.lit(salts))).otherwise(0).cast("long")
+    suspects = rows.join(repeated, "digest").withColumn("salt", share)
     winners = (
-        suspects.groupBy("digest", share.alias("salt"), "content")
+        suspects.groupBy("digest", "heavy", "salt", "content")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
-        .groupBy("digest", "content")
+        .groupBy("digest", "heavy", "content")
         .agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
     )
-    grouped = suspects.join(winners, ["digest", "content"]).select(
+    # Every share of a heavy text gets a copy of its winner, so that no task has to answer all rows.
+    last = F.when(F.col("heavy"), F.lit(salts - 1)).otherwise(0).cast("long")
+    answers = winners.select(
+        "digest", "content", "keep_id", "group_size", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("salt"))
+    grouped = suspects.join(answers, ["digest", "salt", "content"]).select(
         "doc_id", "keep_id", "group_size", "digest"
     )
     alone = light.join(repeated, "digest", "left_anti").select(
