@@ -68,11 +68,12 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, salts: int =
 
 def remove_boilerplate(
     docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id",
-    text_col: str = "text", site_col: str = "source",
+    text_col: str = "text", site_col: str = "source", count_lines: bool = True,
 ) -> DataFrame:
     """``docs`` with boilerplate lines cut from the text; rows and other columns stay.
 
-    Adds ``n_lines`` and ``n_removed``. Lines are compared without surrounding
+    Adds ``n_lines`` and ``n_removed`` if ``count_lines``. Rows without an id lose
+    no lines, but count as evidence of their site. Lines are compared without surrounding
     spaces, blank lines stay, and null texts stay null with zero lines. Of
     several rows that repeat the smallest id, each keeps its line. A document
     whose lines are all boilerplate keeps an empty text.
@@ -91,13 +92,13 @@ def remove_boilerplate(
     cleaned = F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(F.col("_parts"), i)), "\n")
     )
+    counts = {
+        "n_lines": F.coalesce(F.size("_parts"), F.lit(0)).cast("long"),
+        "n_removed": F.coalesce(F.size("_cut"), F.lit(0)).cast("long"),
+    }
     return (
         joined.withColumn("_parts", parts)
-        .withColumns({
-            text_col: cleaned,
-            "n_lines": F.coalesce(F.size("_parts"), F.lit(0)).cast("long"),
-            "n_removed": F.coalesce(F.size("_cut"), F.lit(0)).cast("long"),
-        })
+        .withColumns({text_col: cleaned} | (counts if count_lines else {}))
         .drop("_cut_id", "_cut_version", "_cut", "_parts")
     )
 

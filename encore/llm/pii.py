@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from encore.llm.common import documents, small_side, written
 
-EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
+# A mailbox starts where its run of characters does, or right after another match, and is read only once.
+EMAIL = r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 PHONE = r"(?<![\d\w])\+?(?:\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
@@ -220,6 +221,9 @@ def replace_entities(docs: DataFrame, secret: str, id_col: str = "doc_id", text_
     )
 
 
-def pii_surrogates(spark: SparkSession, root: str, secret: str = "change me") -> DataFrame:
-    """Every document with its personal data replaced by surrogates drawn with ``secret``."""
+def pii_surrogates(spark: SparkSession, root: str, secret: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates drawn with ``secret``.
+
+    Whoever knows the secret can draw the same surrogates again, so keep it private.
+    """
     return replace_entities(documents(spark, root), secret)
