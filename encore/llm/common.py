@@ -53,6 +53,7 @@ def short_batches(batches: Iterator[pa.RecordBatch], column: int = 1, size: int
             stop = max(first + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(first, stop - first)
             first, done = stop, int(ends[stop - 1])
+    pa.default_memory_pool().release_unused()  # workers live on for other tasks
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

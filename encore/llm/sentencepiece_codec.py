@@ -27,19 +27,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import documents, written
+from encore.llm.common import documents, short_batches, written
 
 CHUNK_CHARS = 32_768
 FAN_IN = 64
+_BATCH_BYTES = 1 << 20
 _SEGMENT = re.compile(r" +[^ ]*|[^ ]+")
 _WORD_START = re.compile(r"(?<=[^ ]) ")
-_MEMO = 100_000
+# Repeated short stretches are encoded once; long ones are rarely repeated and would fill the memory.
+_MEMO, _MEMO_CHARS = 60_000, 40
 # Protobuf merges a repeated field into the first: this sets normalizer_spec.add_dummy_prefix to false.
 _NO_PREFIX = bytes([0x1A, 2, 0x18, 0])
 _loaded: dict[bytes, "Codec"] = {}
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 64) -> Iterator[pa.RecordBatch]:
     """Short batches: lists of ids take far more memory in Python than the text does in Arrow."""
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
@@ -75,7 +77,10 @@ class Codec:
             self.memo.clear()
         new = list({s for s in segments if s not in self.memo})
         self.memo.update(zip(new, self.model.encode(new, num_threads=1)))
-        return list(chain.from_iterable(map(self.memo.__getitem__, segments)))
+        ids = list(chain.from_iterable(map(self.memo.__getitem__, segments)))
+        for long in [s for s in new if len(s) > _MEMO_CHARS]:
+            del self.memo[long]
+        return ids
 
     def decode(self, ids) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -203,7 +208,7 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(model)
-        for batch in _slices(batches):
+        for batch in short_batches(batches, size=_BATCH_BYTES):
             ids = [codec.encode(" " + t) if t else [] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.zeros(len(ids), np.int64)), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "part", "ids"])
@@ -232,7 +237,7 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col
 
     def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(model)
-        for batch in _slices(batches):
+        for batch in short_batches(batches, 3, _BATCH_BYTES):
             rows = zip(*(batch.column(i).to_pylist() for i in range(2, 7)))
             ids = [Chunk(codec, before, body, after).trace(e, x) for before, body, after, e, x in rows]
             yield pa.RecordBatch.from_arrays(

@@ -33,6 +33,7 @@ PURITY = 0.9
 EVIDENCE = 25.0
 SEGMENT = 128
 THRESHOLD = 0.7
+_BATCH_BYTES = 1 << 20
 _WORD = re.compile(r"\w+")
 
 
@@ -238,7 +239,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in short_batches(batches):
+        for batch in short_batches(batches, size=_BATCH_BYTES):
             texts = [t.as_py() or "" for t in batch.column(1)]
             tagged, lengths = model.tag([_WORD.findall(t) for t in texts])
             spans, first = [], 0
@@ -283,7 +284,7 @@ def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOL
     model, at = learn(docs, labels), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in short_batches(batches, at):
+        for batch in short_batches(batches, at, _BATCH_BYTES):
             tagged, lengths = model.tag([_WORD.findall(t.as_py() or "") for t in batch.column(at)])
             yield batch.filter(pa.array(model.document_scores(tagged, lengths) < threshold))
 
