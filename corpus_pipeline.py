@@ -20,8 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut lines that many sources share; ``n_chars`` follows the new text."""
-    cleaned = line_dedup.remove_boilerplate(docs).drop("n_lines", "n_removed")
-    return line_dedup.with_length(cleaned).select(docs.columns)
+    return line_dedup.with_length(line_dedup.remove_boilerplate(docs, count_lines=False)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
