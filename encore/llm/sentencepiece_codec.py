@@ -191,11 +191,14 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False,
+) -> DataFrame:
     """(doc_id, part, ids): the ids of every document in parts of about ``chunk_chars`` characters.
 
     All parts of a document in order give exactly the ids of the whole text. A
-    null or empty text is one part without ids. Repeated and null ids are
+    null or empty text is one part without ids. ``with_text`` adds what :func:`decode`
+    gives, in the same worker process, which needs half the memory. Repeated and null ids are
     encoded like any other row.
     """
     margin = Codec(model).longest
@@ -203,7 +206,8 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col
         raise ValueError(f"chunk_chars must be at least {2 * margin}")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    out = f"doc_id {kind}, part long, ids array<int>"
+    out = f"doc_id {kind}, part long, ids array<int>" + ", text string" * with_text
+    ended = (lambda make: lambda batches: _decoded(make(batches), model)) if with_text else (lambda make: make)
     is_long = F.length("text") >= chunk_chars
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +247,7 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "part", "ids"])
 
-    short = rows.where(~is_long).mapInArrow(whole, out)
+    short = rows.where(~is_long).mapInArrow(ended(whole), out)
     chunks = written(
         rows.where(is_long).withColumn("key", F.monotonically_increasing_id())
         .mapInArrow(cut, f"doc_id {kind}, key long, part long, before string, body string, after string")
@@ -251,10 +255,21 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col
     matrices = written(chunks.select("key", "part", "before", "body", "after").mapInArrow(
         to_matrices, "key long, part long, m binary, n_entries int"), "chunk-matrices")
     traced = chunks.join(_states_of_cuts(matrices), ["key", "part"]).select(
-        "doc_id", "part", "before", "body", "after", "entry", "leave").mapInArrow(back, out)
+        "doc_id", "part", "before", "body", "after", "entry", "leave").mapInArrow(ended(back), out)
     return short.unionByName(traced)
 
 
+def _decoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id, part and ids with the text of each part."""
+    codec = Codec.of(model)
+    for batch in _slices(batches):
+        ids = batch.column(2)
+        flat, ends = np.asarray(ids.flatten()), np.cumsum([len(x) if x.is_valid else 0 for x in ids]).tolist()
+        texts = [codec.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)]
+        texts = [t[1:] if part == 0 else t for t, part in zip(texts, batch.column(1).to_pylist())]  # the space put before
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string())], ["doc_id", "part", "ids", "text"])
+
+
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with the text of each part; all parts in order give the document's text.
 
@@ -262,22 +277,14 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """
     kind = encoded.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec.of(model)
-        for batch in _slices(batches):
-            ids = batch.column(2)
-            flat, ends = np.asarray(ids.flatten()), np.cumsum([len(x) if x.is_valid else 0 for x in ids]).tolist()
-            texts = [codec.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)]
-            texts = [t[1:] if part == 0 else t for t, part in zip(texts, batch.column(1).to_pylist())]  # the space put before
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string())], ["doc_id", "part", "ids", "text"])
-
-    return encoded.select("doc_id", "part", "ids").mapInArrow(run, f"doc_id {kind}, part long, ids array<int>, text string")
+    return encoded.select("doc_id", "part", "ids").mapInArrow(
+        lambda batches: _decoded(batches, model), f"doc_id {kind}, part long, ids array<int>, text string")
 
 
 def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """(doc_id, part, n_tokens, ids, text): the ids of every part and the text decoded from them."""
     model = read_model(model_path or default_model())
-    return decode(encode(docs, model), model).select("doc_id", "part", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
+    return encode(docs, model, with_text=True).select("doc_id", "part", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 
 
 def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
