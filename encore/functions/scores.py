@@ -15,3 +15,9 @@ def mean_score() -> Column:
     """
     a, b, c = (F.col(n) for n in CRITIC_COLUMNS)
     return (a + b + c) / F.lit(3.0)
+
+
+def share_difference(n: Column, a: Column, m: Column, b: Column) -> Column:
+    """How clearly n out of a is a larger share than m out of b (two-proportion z statistic)."""
+    p = (n + m) / (a + b)
+    return (n / a - m / b) / F.sqrt(p * (1 - p) * (1 / a + 1 / b))

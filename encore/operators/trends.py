@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.scores import share_difference
 from encore.functions.text import whitespace_tokens
 from encore.operators.params import check_k
 
@@ -36,10 +37,8 @@ def trending_terms(posts: DataFrame, k: int = 10) -> DataFrame:
     used = used.withColumn("n_users_before", F.when(follows, F.lag("n_users").over(by_term)).otherwise(F.lit(0)))
 
     n, before, a, b = (F.col(c) for c in ("n_users", "n_users_before", "a", "b"))
-    p = (n + before) / (a + b)
-    z = (n / a - before / b) / F.sqrt(p * (1 - p) * (1 / a + 1 / b))
     # One row a week, so the weeks can always be broadcast.
-    scored = used.join(F.broadcast(weeks), "week_start").withColumn("score", F.when(n * b > before * a, F.round(z, 6)).otherwise(F.lit(0.0)))
+    scored = used.join(F.broadcast(weeks), "week_start").withColumn("score", F.when(n * b > before * a, F.round(share_difference(n, a, before, b), 6)).otherwise(F.lit(0.0)))
     best = Window.partitionBy("week_start").orderBy(F.desc("score"), F.asc("term"))
     return (
         scored.where("score > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
