@@ -13,7 +13,7 @@ from encore.functions.text import whitespace_tokens
 from encore.sources.tables import new_version
 
 # Words are filed under so many numbers, which bounds every profile and centre whatever the vocabulary.
-BUCKETS = 1 << 17
+BUCKETS = 1 << 15
 SEED = 17
 _EDGES = r"^[^\p{L}\p{N}@#]+|[^\p{L}\p{M}\p{N}]+$"
 
