@@ -127,6 +127,28 @@ def test_blocks_follow_tasks_and_rows_not_users():
     assert all_pairs.choose_blocks(10, 10, 100) == 1 and all_pairs.choose_blocks(10, 10**9, 8) == 500
 
 
+def copies_counts(df):
+    """Whether the plan repeats the word counts for each block of partners, so that what it shuffles grows with the pairs."""
+    return "explode(sequence" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_similar_users_all_shuffles_each_count_once(p):
+    assert not copies_counts(all_pairs.similar_users_all(p, n_blocks=4))
+
+
+def test_common_words_and_large_counts_add_up(spark, monkeypatch):
+    # Made-up accounts: "a" is in every text up to 40 times, which matrix products and single pairs share between them.
+    monkeypatch.setattr(kernels, "PAIRS_AT_ONCE", 3)
+    df = posts(spark, [(f"u{i}", " ".join(["a"] * (1 + 7 * i % 40) + ["b"] * (i % 3) + [f"c{i % 4}"])) for i in range(30)])
+    counts = {r[0]: {} for r in rows(df.select("user_name"))}
+    for user, text in rows(df.select("user_name", "text")):
+        for t in text.split(" "):
+            counts[user][t] = counts[user].get(t, 0) + 1
+    expected = {(x, y): brute_score(counts[x], counts[y]) for x, y in permutations(counts, 2)}
+    got = rows(all_pairs.similar_users_all(df, k=29, n_blocks=2))
+    assert {(r[0], r[2]): r[3] for r in got} == expected
+
+
 def test_similar_users_all_rows_equal_single_user_query(p):
     table = rows(all_pairs.similar_users_all(p, k=10))
     for user in {r[0] for r in table}:
