@@ -7,6 +7,7 @@ import pytest
 
 from encore.functions import kernels
 from encore.operators import all_pairs, similarity as sim, terms
+from encore.plans import community
 from tests.fixtures import POST_TEXTS, posts
 
 
@@ -140,6 +141,16 @@ def test_approx_similar_users_all_shuffles_each_count_once(p):
     assert not copies_counts(all_pairs.approx_similar_users_all(p, n_blocks=4))
 
 
+def test_erasing_an_account_shuffles_each_count_once(spark, scratch_dir, monkeypatch):
+    lists, repair = [], community.erasure.repair_recommendations
+    monkeypatch.setattr(community.erasure, "repair_recommendations", lambda df, *a: lists.append(df) or repair(df, *a))
+    df = posts(spark, [(f"u{i}", "a b") for i in range(600)])  # made up, enough accounts for several blocks
+    df.write.parquet(f"{scratch_dir}/in/posts.parquet")
+    df.selectExpr("concat(user_name, char(9), text) line").write.parquet(f"{scratch_dir}/in/post_lines.parquet")
+    assert community.erase_account(spark, f"{scratch_dir}/in", "u0", target=f"{scratch_dir}/out").where("rank = 1").count() == 599
+    assert not copies_counts(lists[0])
+
+
 def test_common_words_and_large_counts_add_up(spark, monkeypatch):
     # Made-up accounts: "a" is in every text up to 40 times, which matrix products and single pairs share between them.
     monkeypatch.setattr(kernels, "PAIRS_AT_ONCE", 3)
