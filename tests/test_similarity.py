@@ -155,6 +155,10 @@ def test_recommender_backtest_shuffles_each_count_once(p):
     assert not copies_counts(all_pairs.recommender_backtest(p, n_blocks=4))
 
 
+def test_similar_users_normalised_shuffles_each_count_once(p):
+    assert not copies_counts(all_pairs.similar_users_normalised(p, n_blocks=4))
+
+
 def test_common_words_and_large_counts_add_up(spark, monkeypatch):
     # Made-up accounts: "a" is in every text up to 40 times, which matrix products and single pairs share between them.
     monkeypatch.setattr(kernels, "PAIRS_AT_ONCE", 3)
