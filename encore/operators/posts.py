@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Posts whose words a task counts in memory at once, whatever the size of the table and its files.
+POSTS_PER_TASK = 100_000
+
+
+def in_shares(posts: DataFrame, *keys: str) -> DataFrame:
+    """The same posts, those with equal ``keys`` together, in shares of about ``POSTS_PER_TASK``.
+
+    Grouping by these keys and more then needs no further shuffle. A table that
+    fits one share stays as it is.
+    """
+    shares = math.ceil(posts.count() / POSTS_PER_TASK)
+    if shares <= 1:
+        return posts
+    return posts.repartition(max(shares, posts.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def dedup_posts(posts: DataFrame, *columns: str) -> DataFrame:
     """One row per post_id, with ``post_id`` and the given columns (all five by default).
 

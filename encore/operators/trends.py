@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from encore.functions.scores import share_difference
 from encore.functions.text import whitespace_tokens
 from encore.operators.params import check_k
+from encore.operators.posts import in_shares
 
 
 def _week_start(time: str) -> Column:
@@ -24,7 +25,8 @@ def trending_terms(posts: DataFrame, k: int = 10) -> DataFrame:
     active accounts in the week before has no rows.
     """
     check_k(k)
-    words = posts.select(_week_start("posted_at").alias("week_start"), "user_name", F.explode(whitespace_tokens("text")).alias("term")).distinct()
+    dated = in_shares(posts.select(_week_start("posted_at").alias("week_start"), "user_name", "text"), "week_start", "user_name")
+    words = dated.select("week_start", "user_name", F.explode(whitespace_tokens("text")).alias("term")).distinct()
     used = words.groupBy("week_start", "term").agg(F.count(F.lit(1)).alias("n_users"))
     active = (
         posts.where(F.size(whitespace_tokens("text")) > 0).select(_week_start("posted_at").alias("week_start"), "user_name").distinct()

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from encore.operators import mentions, trends
+from encore.operators import mentions, posts as post_ops, trends
 from encore.plans import community
 from encore.schemas import POSTS
 from encore.sources.tables import newest_version
@@ -104,3 +104,12 @@ def test_erasing_twice_changes_nothing_more(spark, data_dir, scratch_dir):
     again = newest_version(spark, scratch_dir)
     assert os.path.basename(again) != os.path.basename(version) and spark.read.parquet(f"{again}/posts").count() == kept.count()
     assert community.erase_account(spark, root, "nobody has this name").collect() == []
+
+
+def test_trends_of_a_larger_table_are_counted_in_more_shares(spark, data_dir, monkeypatch):
+    df = spark.read.parquet(f"{data_dir}/sf0.001/posts.parquet")
+    whole = trends.trending_terms(df).collect()
+    monkeypatch.setattr(post_ops, "POSTS_PER_TASK", 200)
+    shared = trends.trending_terms(df)
+    assert sorted(shared.collect()) == sorted(whole) and whole
+    assert "REPARTITION_BY_NUM" in shared._jdf.queryExecution().executedPlan().toString()
