@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import tokenizer, whitespace_tokens
 from encore.operators.params import check_k
-from encore.operators.posts import dedup_posts
+from encore.operators.posts import dedup_posts, in_shares
 
 
 def tokens(posts: DataFrame, split: str = "whitespace") -> DataFrame:
     """(user_name, term) per token occurrence, over de-duplicated posts."""
     tok = tokenizer(split)
-    return dedup_posts(posts, "user_name", "text").select(
+    return dedup_posts(in_shares(posts, "post_id"), "user_name", "text").select(
         "user_name", F.explode(tok("text")).alias("term")
     )
 

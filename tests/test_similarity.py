@@ -6,7 +6,7 @@ from itertools import permutations
 import pytest
 
 from encore.functions import kernels
-from encore.operators import all_pairs, similarity as sim, terms
+from encore.operators import all_pairs, posts as post_ops, similarity as sim, terms
 from encore.plans import community
 from tests.fixtures import POST_TEXTS, posts
 
@@ -74,6 +74,15 @@ def test_similar_users_with_zeros(p):
     assert rows(sim.similar_users_with_zeros(p, "ann", 2)) == [("bob", 3), ("cat", 2)]
 
 
+@pytest.mark.parametrize("query", [sim.similar_users])
+def test_words_of_a_larger_table_are_counted_in_more_shares(p, query, monkeypatch):
+    whole = rows(query(p, "ann"))
+    monkeypatch.setattr(post_ops, "POSTS_PER_TASK", 2)
+    shared = query(p, "ann")
+    assert rows(shared) == whole
+    assert "REPARTITION_BY_NUM" in shared._jdf.queryExecution().executedPlan().toString()
+
+
 def test_token_totals_and_vocabulary(spark):
     df = posts(spark, POST_TEXTS + [("gus", None), ("hal", " 　 ")])
     totals = dict(rows(sim.user_token_totals(df)))
