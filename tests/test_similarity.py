@@ -74,7 +74,7 @@ def test_similar_users_with_zeros(p):
     assert rows(sim.similar_users_with_zeros(p, "ann", 2)) == [("bob", 3), ("cat", 2)]
 
 
-@pytest.mark.parametrize("query", [sim.similar_users])
+@pytest.mark.parametrize("query", [sim.similar_users, sim.similar_users_with_zeros])
 def test_words_of_a_larger_table_are_counted_in_more_shares(p, query, monkeypatch):
     whole = rows(query(p, "ann"))
     monkeypatch.setattr(post_ops, "POSTS_PER_TASK", 2)
