@@ -168,6 +168,30 @@ def test_similar_users_normalised_shuffles_each_count_once(p):
     assert not copies_counts(all_pairs.similar_users_normalised(p, n_blocks=4))
 
 
+def shuffles_before_packing(df, query, monkeypatch):
+    """How often posts or their words are shuffled, for each table that ``query`` keeps."""
+    plans, checkpoint = [], type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self, *a, **k: plans.append(shuffles(self)) or checkpoint(self, *a, **k))
+    query(df, n_blocks=4)
+    return plans
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count(" Exchange ")
+
+
+def test_approx_similar_users_all_shuffles_texts_once_and_no_counts(p, monkeypatch):
+    assert shuffles_before_packing(p, all_pairs.approx_similar_users_all, monkeypatch) == [1]
+
+
+@pytest.mark.parametrize("query", [all_pairs.similar_users_all, all_pairs.recommender_backtest])
+def test_prolific_accounts_are_counted_in_parts(p, query, monkeypatch):
+    whole = sorted(rows(query(p, n_blocks=2)))
+    monkeypatch.setattr(post_ops, "POSTS_PER_TASK", p.count() // 6)
+    assert len(post_ops.by_account(p, 2)) == 2
+    assert sorted(rows(query(p, n_blocks=2))) == whole
+
+
 def test_common_words_and_large_counts_add_up(spark, monkeypatch):
     # Made-up accounts: "a" is in every text up to 40 times, which matrix products and single pairs share between them.
     monkeypatch.setattr(kernels, "PAIRS_AT_ONCE", 3)
