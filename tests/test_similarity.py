@@ -192,6 +192,10 @@ def test_recommender_backtest_shuffles_texts_once_and_no_counts(p, monkeypatch):
     assert shuffles_before_packing(p, all_pairs.recommender_backtest, monkeypatch) == [1]
 
 
+def test_similar_users_normalised_shuffles_texts_once_and_no_counts(p, monkeypatch):
+    assert shuffles_before_packing(p, all_pairs.similar_users_normalised, monkeypatch) == [1]
+
+
 @pytest.mark.parametrize("query", [all_pairs.similar_users_all, all_pairs.recommender_backtest])
 def test_prolific_accounts_are_counted_in_parts(p, query, monkeypatch):
     whole = sorted(rows(query(p, n_blocks=2)))
