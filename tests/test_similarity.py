@@ -180,20 +180,26 @@ def shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count(" Exchange ")
 
 
+def test_similar_users_all_and_erasure_shuffle_texts_once_and_no_counts(p, monkeypatch):
+    assert shuffles_before_packing(p, all_pairs.similar_users_all, monkeypatch) == [1]
+
+
 def test_approx_similar_users_all_shuffles_texts_once_and_no_counts(p, monkeypatch):
     assert shuffles_before_packing(p, all_pairs.approx_similar_users_all, monkeypatch) == [1]
 
 
-def test_similar_users_all_and_erasure_shuffle_texts_once_and_no_counts(p, monkeypatch):
-    assert shuffles_before_packing(p, all_pairs.similar_users_all, monkeypatch) == [1]
+def test_similar_users_normalised_shuffles_texts_once_and_no_counts(p, monkeypatch):
+    assert shuffles_before_packing(p, all_pairs.similar_users_normalised, monkeypatch) == [1]
 
 
 def test_recommender_backtest_shuffles_texts_once_and_no_counts(p, monkeypatch):
     assert shuffles_before_packing(p, all_pairs.recommender_backtest, monkeypatch) == [1]
 
 
-def test_similar_users_normalised_shuffles_texts_once_and_no_counts(p, monkeypatch):
-    assert shuffles_before_packing(p, all_pairs.similar_users_normalised, monkeypatch) == [1]
+def test_words_are_counted_where_the_posts_of_an_account_are(p, monkeypatch):
+    most = p.groupBy("user_name").count().agg({"count": "max"}).first()[0]
+    monkeypatch.setattr(post_ops, "POSTS_PER_TASK", most)
+    assert p.count() > most and shuffles(sim.similarity_scores(p, "ann", "whitespace")) == 1
 
 
 @pytest.mark.parametrize("query", [all_pairs.similar_users_all, all_pairs.recommender_backtest])
