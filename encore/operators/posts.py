@@ -28,13 +28,13 @@ def by_account(posts: DataFrame, n_shares: int | None = None) -> list[DataFrame]
     """The same posts with a column ``share``, as tables of different accounts; all posts of an account are in one share.
 
     Each share of the first table is also in one task, so that grouping by ``share``
-    and more needs no further shuffle. Accounts with more than ``POSTS_PER_TASK``
-    posts would keep such a task busy for long: they are in a second table, if
+    and more needs no further shuffle. Accounts with more than a quarter of
+    ``POSTS_PER_TASK`` posts would make shares uneven: they are in a second table, if
     there are any, spread by ``post_id``. Without ``n_shares`` a share has about
     ``POSTS_PER_TASK`` posts.
     """
     tasks = posts.sparkSession.sparkContext.defaultParallelism
-    n, busy, n_busy = posts.groupBy("user_name").agg(F.count(F.lit(1)).alias("n")).withColumn("busy", F.col("n") > POSTS_PER_TASK).agg(
+    n, busy, n_busy = posts.groupBy("user_name").agg(F.count(F.lit(1)).alias("n")).withColumn("busy", 4 * F.col("n") > POSTS_PER_TASK).agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.collect_list(F.when(F.col("busy"), F.col("user_name"))), F.sum(F.when(F.col("busy"), F.col("n")))).first()
     if n_shares is None:
         n_shares = math.ceil(n / POSTS_PER_TASK)

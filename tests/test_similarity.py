@@ -196,16 +196,16 @@ def test_recommender_backtest_shuffles_texts_once_and_no_counts(p, monkeypatch):
     assert shuffles_before_packing(p, all_pairs.recommender_backtest, monkeypatch) == [1]
 
 
-def test_words_are_counted_where_the_posts_of_an_account_are(p, monkeypatch):
-    most = p.groupBy("user_name").count().agg({"count": "max"}).first()[0]
-    monkeypatch.setattr(post_ops, "POSTS_PER_TASK", most)
-    assert p.count() > most and shuffles(sim.similarity_scores(p, "ann", "whitespace")) == 1
+def test_words_are_counted_where_the_posts_of_an_account_are(spark, monkeypatch):
+    monkeypatch.setattr(post_ops, "POSTS_PER_TASK", 4)
+    df = posts(spark, [(f"u{i}", "a b") for i in range(9)])
+    assert shuffles(sim.similarity_scores(df, "u0", "whitespace")) == 1
 
 
 @pytest.mark.parametrize("query", [all_pairs.similar_users_all, all_pairs.recommender_backtest])
 def test_prolific_accounts_are_counted_in_parts(p, query, monkeypatch):
     whole = sorted(rows(query(p, n_blocks=2)))
-    monkeypatch.setattr(post_ops, "POSTS_PER_TASK", p.count() // 6)
+    monkeypatch.setattr(post_ops, "POSTS_PER_TASK", p.count() // 6 * 4)
     assert len(post_ops.by_account(p, 2)) == 2
     assert sorted(rows(query(p, n_blocks=2))) == whole
 
