@@ -1,7 +1,8 @@
 """Streaming jobs over arriving posts.
 
-Files may arrive in any order, so every post id read is kept in the stream's
-state (on disk with the RocksDB provider) and a copy is recognised at any age.
+Files may arrive in any order, so every post id read is kept, in the stream's
+state (on disk with the RocksDB provider) or beside the word counts, and a copy
+is recognised at any age.
 Late posts (posted days before they are ingested) are ordinary input here.
 """
 
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import job_path
-from encore.functions.text import space_tokens
 from encore.operators.params import check_k
-from encore.operators.similarity import top_overlaps
+from encore.operators.similarity import term_counts, top_overlaps
+from encore.sources.tables import list_version, new_version, newest_version
 from encore.streaming import common
 
 LATENESS = "31 days"
@@ -54,15 +55,25 @@ def start_post_ingest(posts: DataFrame, state_dir: str, **trigger):
     return [out]
 
 
+TERM_KEYS = ["user_name", "term"]
+HOUR_KEYS = ["user_name", "window_start"]
+
+
 def start_counts(counts: DataFrame, keys: list[str], state_dir: str, reports=None, **trigger):
-    """Publish a streaming aggregation as a table below ``<state_dir>/published`` after every batch.
+    """Publish counts by ``keys`` as a table below ``<state_dir>/published`` after every batch.
 
-    ``reports`` are derived from the table and published with it, see
-    :func:`encore.streaming.common.publish_batch`.
+    ``counts`` is what :func:`term_count_stream` gives, with ``TERM_KEYS``, or any
+    streaming aggregation. ``reports`` are derived from the table and published
+    with it, see :func:`publish_terms` and :func:`encore.streaming.common.publish_batch`.
     """
+    folder = f"{state_dir}/published"
+    if keys == TERM_KEYS:
+        publish = lambda batch, _: publish_terms(batch, folder, reports)
+    else:
+        publish = lambda batch, _: common.publish_batch(batch, folder, keys, reports=reports)
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: common.publish_batch(batch, f"{state_dir}/published", keys, reports=reports))
+        .foreachBatch(publish)
         .option("checkpointLocation", f"{state_dir}/_checkpoints/counts")
         .trigger(**common.trigger(**trigger))
         .start()
@@ -71,17 +82,33 @@ def start_counts(counts: DataFrame, keys: list[str], state_dir: str, reports=Non
 
 
 def term_count_stream(posts: DataFrame) -> DataFrame:
-    """Streaming (user_name, term, n) over single-space tokens of distinct posts."""
-    return (
-        distinct_posts(posts)
-        .select("user_name", F.explode(space_tokens("text")).alias("term"))
-        .groupBy("user_name", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """Streaming posts with what :func:`publish_terms` needs to count their words."""
+    return posts.select("post_id", "user_name", "text")
 
 
-TERM_KEYS = ["user_name", "term"]
-HOUR_KEYS = ["user_name", "window_start"]
+def publish_terms(batch: DataFrame, folder: str, reports=None) -> None:
+    """Add the single-space tokens of one micro-batch of posts to (user_name, term, n) and publish the next version.
+
+    Each version also holds the ids of all posts counted in it, so copies are left
+    out at any age, and a batch that runs again after a failure adds nothing. Words
+    are counted as in a batch job: state kept for each word would cost far more.
+    """
+    spark = batch.sparkSession
+    current, version = newest_version(spark, folder), new_version(folder)
+    ids, table = None, None
+    if current is not None:
+        ids, table = (spark.read.parquet(f"{current}/{name}") for name in ("posts", "table"))
+        batch = batch.join(ids, "post_id", "left_anti")
+        if batch.isEmpty():
+            return
+    new_ids, counts = batch.select("post_id").distinct(), term_counts(batch, "space")
+    if current is not None:
+        new_ids = ids.unionByName(new_ids)
+        counts = table.unionByName(counts).groupBy(*TERM_KEYS).agg(F.sum("n").alias("n"))
+    new_ids.write.parquet(f"{version}/posts")
+    counts.write.parquet(f"{version}/table")
+    common.write_reports(spark, version, reports)
+    list_version(spark, version)
 
 
 def start_similar_users(posts: DataFrame, user: str, k: int, state_dir: str, **trigger):

@@ -121,6 +121,23 @@ def test_merging_a_batch_again_changes_nothing(spark, scratch_dir):
     assert common.latest(spark, scratch_dir).count() == 3
 
 
+def test_words_are_counted_without_a_state_for_each_word(spark, data_dir, scratch_dir):
+    posts = pq.read_table(f"{data_dir}/sf0.001/posts.parquet")
+    _write_chunks(f"{scratch_dir}/src", [*_chunks(posts, 2), posts])  # the last file holds copies only
+    schema = spark.read.parquet(f"{data_dir}/sf0.001/posts.parquet").schema
+    stream = common.file_stream(spark, f"{scratch_dir}/src", schema, max_files_per_trigger=1)
+    queries = sp.start_similar_users(stream, "loopcast_daily", 10, f"{scratch_dir}/state")
+    common.run(queries)
+    progress = queries[0].recentProgress
+    assert len(progress) >= 3 and not any(p["stateOperators"] for p in progress)
+    base = read_table(spark, f"{data_dir}/sf0.001", "posts")
+    published = f"{scratch_dir}/state/published"
+    for _ in range(2):  # a failed batch runs again after a restart
+        assert _sorted(common.latest(spark, published)) == _sorted(sim.term_counts(base, "space"))
+        assert _sorted(common.latest(spark, published, "recommendations")) == _sorted(sim.similar_users(base, "loopcast_daily", 10))
+        sp.publish_terms(base, published)
+
+
 def test_post_stream_reads_folders_replaced_files_and_any_order(spark, data_dir, scratch_dir):
     posts = pq.read_table(f"{data_dir}/sf0.001/posts.parquet")
     posts = posts.take(pc.sort_indices(posts, [("ingested_at", "descending")]))
