@@ -78,8 +78,8 @@ def test_sampled_similarity_finds_most_of_the_top_ten(tables):
 
 def test_sampled_similarity_takes_counts_of_any_size(spark, monkeypatch):
     counts = spark.createDataFrame(
-        [("a", "w", 3_000_000_000), ("b", "w", 4_000_000_000)], "user_name string, term string, n bigint")
-    monkeypatch.setattr(all_pairs, "term_counts", lambda posts, how: counts)
+        [(0, "a", "w", 3_000_000_000), (0, "b", "w", 4_000_000_000)], "share int, user_name string, term string, n bigint")
+    monkeypatch.setattr(all_pairs, "account_counts", lambda posts, how, n_shares: [counts])
     got = all_pairs.approx_similar_users_all(counts, k=1, n_blocks=1).collect()
     assert {r.user_name for r in got} == {"a", "b"}
     assert all(abs(r.score - 3_000_000_000) <= 10 for r in got)
