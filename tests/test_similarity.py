@@ -196,6 +196,18 @@ def test_recommender_backtest_shuffles_texts_once_and_no_counts(p, monkeypatch):
     assert shuffles_before_packing(p, all_pairs.recommender_backtest, monkeypatch) == [1]
 
 
+def test_packed_counts_are_read_where_they_are_kept(p):
+    assert shuffles(all_pairs.similar_users_normalised(p, n_blocks=4)) == 1  # the best partners of each user
+
+
+def test_partners_found_for_a_user_do_not_grow_with_the_blocks(p, monkeypatch):
+    made, pairs = [], all_pairs._pairs
+    monkeypatch.setattr(all_pairs, "_pairs", lambda *a: made.append(pairs(*a)) or made[-1])
+    blocks = max(32, 2 * p.sparkSession.sparkContext.defaultParallelism)
+    all_pairs.similar_users_normalised(p, n_blocks=blocks)
+    assert made[0].rdd.getNumPartitions() == blocks
+
+
 def test_words_are_counted_where_the_posts_of_an_account_are(p, monkeypatch):
     most = p.groupBy("user_name").count().agg({"count": "max"}).first()[0]
     monkeypatch.setattr(post_ops, "POSTS_PER_TASK", most)
