@@ -1,5 +1,6 @@
 """Recommender operators on the hand-made posts, against brute force."""
 
+import time
 from collections import Counter
 from itertools import permutations
 
@@ -208,6 +209,26 @@ def test_partners_found_for_a_user_do_not_grow_with_the_blocks(p, monkeypatch):
     assert made[0].rdd.getNumPartitions() == blocks
 
 
+def test_backtest_keeps_no_shuffled_texts_once_words_are_packed(p, monkeypatch):
+    disk = p.sparkSession.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    checkpoint, left = type(p).checkpoint, []
+
+    def watched(df, *args):
+        before, kept = shuffled(), checkpoint(df, *args)
+        deadline = time.time() + 20  # files are removed in the background
+        while shuffled() - before and time.time() < deadline:
+            time.sleep(0.1)
+        left.append(shuffled() - before)
+        return kept
+
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    setting = p.sparkSession.conf.get(key)
+    monkeypatch.setattr(type(p), "checkpoint", watched)
+    all_pairs.recommender_backtest(p, n_blocks=4)
+    assert left == [set()] and p.sparkSession.conf.get(key) == setting
+
+
 def test_words_are_counted_where_the_posts_of_an_account_are(p, monkeypatch):
     most = p.groupBy("user_name").count().agg({"count": "max"}).first()[0]
     monkeypatch.setattr(post_ops, "POSTS_PER_TASK", most)
