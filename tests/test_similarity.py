@@ -2,6 +2,7 @@
 
 import time
 from collections import Counter
+from glob import glob
 from itertools import permutations
 
 import pytest
@@ -229,6 +230,16 @@ def test_backtest_keeps_no_shuffled_texts_once_words_are_packed(p, monkeypatch):
     assert left == [set()] and p.sparkSession.conf.get(key) == setting
 
 
+def test_erasure_copies_tables_after_the_lists_are_written(spark, scratch_dir, monkeypatch):
+    written, without = [], community.erasure.without_posts_of
+    monkeypatch.setattr(community.erasure, "without_posts_of", lambda *a: written.extend(glob(f"{scratch_dir}/out/*/recommendations/_SUCCESS")) or without(*a))
+    df = posts(spark)
+    df.write.parquet(f"{scratch_dir}/in/posts.parquet")
+    df.selectExpr("concat(user_name, char(9), text) line").write.parquet(f"{scratch_dir}/in/post_lines.parquet")
+    community.erase_account(spark, f"{scratch_dir}/in", "ann", target=f"{scratch_dir}/out")
+    assert len(written) == 1
+
+
 def test_words_are_counted_where_the_posts_of_an_account_are(p, monkeypatch):
     most = p.groupBy("user_name").count().agg({"count": "max"}).first()[0]
     monkeypatch.setattr(post_ops, "POSTS_PER_TASK", most)
